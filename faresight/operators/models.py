@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators import encoding as E
-from faresight.session import materialize
 
 LINEAR = "linear-regression"
 FOREST = "random-forest-trees"
@@ -45,7 +44,9 @@ class FareEncoder:
     @classmethod
     def fit(cls, train: DataFrame, categorical: Sequence[str] = E.CLEAN_CATEGORICAL,
             numeric: Sequence[str] = E.CLEAN_NUMERIC) -> "FareEncoder":
-        vocab = materialize(E.learn_vocabulary(train, categorical))
+        # The numbering inside is already read from a checkpoint, so a lost
+        # cached block is recomputed to the same values.
+        vocab = E.learn_vocabulary(train, categorical).persist()
         return cls.from_vocabulary(vocab, categorical, numeric)
 
     @classmethod

@@ -189,7 +189,7 @@ def per_fold_vocabularies(spark: SparkSession, base: str, num_folds: int = 3) ->
     fold = S.fold_of(S.keyed_bucket(KEY), num_folds)
     # Each training row belongs to the fit part of every fold but its own.
     fit_of = F.filter(F.sequence(F.lit(0), F.lit(num_folds - 1)), lambda f: f != fold)
-    exploded = train.withColumn("fold", F.explode(fit_of).cast("int"))
+    exploded = train.withColumn("fold", F.explode(fit_of)).withColumn("fold", F.col("fold").cast("int"))
     vocab = E.learn_vocabulary(exploded, E.CLEAN_CATEGORICAL, group=("fold",))
     return vocab.select("fold", "column_name", "value", "rows", "idx")
 

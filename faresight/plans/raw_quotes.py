@@ -114,3 +114,154 @@ def quarantine_unreadable_raw_fares(spark: SparkSession, base: str,
     quarantined.write.mode("errorifexists").parquet(os.path.join(root, "quarantine"))
     readable.write.mode("errorifexists").parquet(os.path.join(root, "readable"))
     return spark.read.parquet(os.path.join(root, "quarantine"))
+
+
+# Reference SQL (DuckDB) for the queries above, over views named after the tables.
+# Shared fragments: a strict 32-bit integer, the d/MM/yyyy date, and duration parts.
+def _strict_int_sql(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END"
+
+
+def _date_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{2}}/[0-9]{{4}}') "
+            f"THEN CAST(TRY_STRPTIME({x}, '%d/%m/%Y') AS DATE) END")
+
+
+def _clock_sql(x: str, i: int) -> str:
+    piece = f"NULLIF(trim(split_part({x}, ':', {i})), '')"
+    return _strict_int_sql(piece)
+
+
+_FORM_SQL = ("CASE WHEN contains(Duration, 'h ') AND ends_with(Duration, 'm') THEN 'hm' "
+             "WHEN ends_with(Duration, 'h') THEN 'h' WHEN ends_with(Duration, 'm') THEN 'm' "
+             "ELSE 'none' END")
+_DURATION_CTE = f"""
+d AS (
+  SELECT *,
+    {_FORM_SQL} AS form,
+    CASE WHEN {_FORM_SQL} = 'hm' THEN {_strict_int_sql("split_part(Duration, 'h ', 1)")}
+         WHEN {_FORM_SQL} = 'h' THEN {_strict_int_sql("substr(Duration, 1, length(Duration) - 1)")}
+    END AS hh,
+    CASE WHEN {_FORM_SQL} = 'hm'
+           THEN {_strict_int_sql("substr(Duration, strpos(Duration, 'h ') + 2, length(Duration) - strpos(Duration, 'h ') - 2)")}
+         WHEN {_FORM_SQL} = 'm' THEN {_strict_int_sql("substr(Duration, 1, length(Duration) - 1)")}
+    END AS mm
+  FROM fare_quotes_raw),
+dd AS (
+  SELECT *,
+    CASE WHEN Duration IS NULL OR form = 'none' THEN FALSE
+         WHEN form = 'hm' THEN hh IS NULL OR mm IS NULL
+         WHEN form = 'h' THEN hh IS NULL ELSE mm IS NULL END AS fatal_duration,
+    COALESCE(Total_Stops IN ('non-stop', '1 stop', '2 stops', '3 stops', '4 stops'), FALSE) AS stops_ok
+  FROM d)"""
+_RAW_COLUMNS = ("quote_id, Airline, Date_of_Journey, Source, Destination, Route, Dep_Time, "
+                "Arrival_Time, Duration, Total_Stops, Additional_Info, Price, scraped_at, received_at")
+_STOPS_SQL = ("CASE Total_Stops WHEN 'non-stop' THEN 0 WHEN '1 stop' THEN 1 WHEN '2 stops' THEN 2 "
+              "WHEN '3 stops' THEN 3 WHEN '4 stops' THEN 4 END")
+
+READ_RAW_FARES_TYPED_SQL = f"""
+SELECT quote_id, Airline, {_date_sql('Date_of_Journey')} AS Date_of_Journey, Source, Destination,
+       Route, Dep_Time, Arrival_Time, Duration, Total_Stops, Additional_Info,
+       {_strict_int_sql('Price')} AS Price, scraped_at, received_at
+FROM fare_quotes_raw"""
+ROWS_MISSING_ROUTE_SQL = "SELECT * FROM fare_quotes_raw WHERE Route IS NULL"
+DROP_MISSING_ROUTE_SQL = "SELECT * FROM fare_quotes_raw WHERE Route IS NOT NULL"
+RAW_PRICE_LABEL_SQL = f"SELECT quote_id, CAST({_strict_int_sql('Price')} AS DOUBLE) AS label FROM fare_quotes_raw"
+JOURNEY_DATE_PARTS_SQL = f"""
+SELECT quote_id, CAST(dayofmonth(j) AS INTEGER) AS Journey_Day, CAST(month(j) AS INTEGER) AS Journey_Month
+FROM (SELECT quote_id, {_date_sql('Date_of_Journey')} AS j FROM fare_quotes_raw)"""
+JOURNEY_WEEKDAY_SQL = f"""
+SELECT quote_id, CAST(dayofweek(j) + 1 AS INTEGER) AS Journey_WeekDay
+FROM (SELECT quote_id, {_date_sql('Date_of_Journey')} AS j FROM fare_quotes_raw)"""
+DEPARTURE_CLOCK_PARTS_SQL = f"""
+SELECT quote_id, {_clock_sql('Dep_Time', 1)} AS Departure_Hour, {_clock_sql('Dep_Time', 2)} AS Departure_Minute
+FROM fare_quotes_raw"""
+ARRIVAL_CLOCK_PARTS_SQL = f"""
+SELECT quote_id, {_clock_sql('a', 1)} AS Arrival_Hour, {_clock_sql('a', 2)} AS Arrival_Minute
+FROM (SELECT quote_id, split_part(Arrival_Time, ' ', 1) AS a FROM fare_quotes_raw)"""
+NORMALIZE_ADDITIONAL_INFO_SQL = """
+SELECT quote_id, replace(Additional_Info, 'No info', 'No Info') AS Additional_Info FROM fare_quotes_raw"""
+STOPS_TO_NUMBER_SQL = f"SELECT quote_id, {_STOPS_SQL} AS Total_Stops FROM fare_quotes_raw WHERE Route IS NOT NULL"
+RAW_FARE_FEATURE_JOB_SQL = f"""
+WITH {_DURATION_CTE.strip()}
+SELECT quote_id, Airline, Source, Destination, {_STOPS_SQL} AS Total_Stops,
+  replace(Additional_Info, 'No info', 'No Info') AS Additional_Info,
+  CAST(dayofmonth({_date_sql('Date_of_Journey')}) AS INTEGER) AS Journey_Day,
+  CAST(month({_date_sql('Date_of_Journey')}) AS INTEGER) AS Journey_Month,
+  {_clock_sql('Dep_Time', 1)} AS Departure_Hour, {_clock_sql('Dep_Time', 2)} AS Departure_Minute,
+  {_clock_sql("split_part(Arrival_Time, ' ', 1)", 1)} AS Arrival_Hour,
+  {_clock_sql("split_part(Arrival_Time, ' ', 1)", 2)} AS Arrival_Minute,
+  CASE WHEN form IN ('hm', 'h') THEN hh ELSE 0 END AS Duration_hours,
+  CASE WHEN form IN ('hm', 'm') THEN mm ELSE 0 END AS Duration_minutes,
+  CAST({_strict_int_sql('Price')} AS DOUBLE) AS label
+FROM dd WHERE Route IS NOT NULL"""
+RAW_FARE_VALIDATION_REPORT_SQL = f"""
+WITH {_DURATION_CTE.strip()},
+c AS (
+  SELECT
+    count(*) FILTER (WHERE Route IS NULL) AS null_route,
+    count(*) FILTER (WHERE {_date_sql('Date_of_Journey')} IS NULL) AS bad_date,
+    count(*) FILTER (WHERE {_clock_sql('Dep_Time', 1)} IS NULL OR {_clock_sql('Dep_Time', 2)} IS NULL) AS bad_dep_time,
+    count(*) FILTER (WHERE {_clock_sql("split_part(Arrival_Time, ' ', 1)", 1)} IS NULL
+                        OR {_clock_sql("split_part(Arrival_Time, ' ', 1)", 2)} IS NULL) AS bad_arrival_time,
+    count(*) FILTER (WHERE Duration IS NULL OR form = 'none') AS zero_duration,
+    count(*) FILTER (WHERE fatal_duration) AS fatal_duration,
+    count(*) FILTER (WHERE NOT stops_ok) AS fatal_stops,
+    count(*) FILTER (WHERE Route IS NOT NULL AND (fatal_duration OR NOT stops_ok)) AS fatal_kept,
+    count(*) FILTER (WHERE {_strict_int_sql('Price')} IS NULL) AS bad_price
+  FROM dd),
+r AS (SELECT COALESCE(sum(n) FILTER (WHERE n > 1), 0) AS repeated_quote_id
+      FROM (SELECT quote_id, count(*) AS n FROM fare_quotes_raw GROUP BY quote_id))
+SELECT 'null_route' AS "check", null_route AS rows FROM c UNION ALL
+SELECT 'bad_date', bad_date FROM c UNION ALL
+SELECT 'bad_dep_time', bad_dep_time FROM c UNION ALL
+SELECT 'bad_arrival_time', bad_arrival_time FROM c UNION ALL
+SELECT 'zero_duration', zero_duration FROM c UNION ALL
+SELECT 'fatal_duration', fatal_duration FROM c UNION ALL
+SELECT 'fatal_stops', fatal_stops FROM c UNION ALL
+SELECT 'fatal_kept', fatal_kept FROM c UNION ALL
+SELECT 'bad_price', bad_price FROM c UNION ALL
+SELECT 'repeated_quote_id', CAST(repeated_quote_id AS BIGINT) FROM r"""
+QUARANTINE_UNREADABLE_RAW_FARES_SQL = f"""
+WITH {_DURATION_CTE.strip()}
+SELECT {_RAW_COLUMNS},
+  CASE WHEN Route IS NULL THEN 'null_route' WHEN NOT stops_ok THEN 'bad_stops' ELSE 'bad_duration' END AS reason
+FROM dd WHERE Route IS NULL OR NOT stops_ok OR fatal_duration"""
+STREAM_QUARANTINE_RAW_QUOTES_SQL = f"""
+SELECT quote_id, Duration, Total_Stops, Route, received_at, reason
+FROM ({QUARANTINE_UNREADABLE_RAW_FARES_SQL})"""
+STREAM_CATEGORY_DOMAIN_SQL = """
+WITH p AS (SELECT received_at, Airline, Source, Destination,
+                  replace(Additional_Info, 'No info', 'No Info') AS Additional_Info
+           FROM fare_quotes_raw WHERE Route IS NOT NULL),
+u AS (SELECT 'Airline' AS column_name, Airline AS value, received_at FROM p UNION ALL
+      SELECT 'Source', Source, received_at FROM p UNION ALL
+      SELECT 'Destination', Destination, received_at FROM p UNION ALL
+      SELECT 'Additional_Info', Additional_Info, received_at FROM p)
+SELECT column_name, value, count(*) AS rows, min(received_at) AS first_received
+FROM u WHERE value IS NOT NULL GROUP BY column_name, value"""
+STREAM_QUOTE_LAG_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', scraped_at) AS DATE) AS scraped_day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(scraped_at) > 24 * 3600000000) AS late_rows,
+       max((epoch_us(received_at) - epoch_us(scraped_at)) / 3600000000.0) AS max_lag_hours
+FROM fare_quotes_raw GROUP BY 1"""
+
+ORACLE_SQL = {
+    "read_raw_fares_typed": READ_RAW_FARES_TYPED_SQL,
+    "rows_missing_route": ROWS_MISSING_ROUTE_SQL,
+    "drop_missing_route": DROP_MISSING_ROUTE_SQL,
+    "raw_price_label": RAW_PRICE_LABEL_SQL,
+    "journey_date_parts": JOURNEY_DATE_PARTS_SQL,
+    "journey_weekday": JOURNEY_WEEKDAY_SQL,
+    "departure_clock_parts": DEPARTURE_CLOCK_PARTS_SQL,
+    "arrival_clock_parts": ARRIVAL_CLOCK_PARTS_SQL,
+    "normalize_additional_info": NORMALIZE_ADDITIONAL_INFO_SQL,
+    "stops_to_number": STOPS_TO_NUMBER_SQL,
+    "raw_fare_feature_job": RAW_FARE_FEATURE_JOB_SQL,
+    "raw_fare_validation_report": RAW_FARE_VALIDATION_REPORT_SQL,
+    "quarantine_unreadable_raw_fares": QUARANTINE_UNREADABLE_RAW_FARES_SQL,
+    "stream_raw_fare_features": RAW_FARE_FEATURE_JOB_SQL,
+    "stream_quarantine_raw_quotes": STREAM_QUARANTINE_RAW_QUOTES_SQL,
+    "stream_category_domain": STREAM_CATEGORY_DOMAIN_SQL,
+    "stream_quote_lag_by_day": STREAM_QUOTE_LAG_BY_DAY_SQL,
+}
