@@ -222,3 +222,146 @@ def scored_row_accounting(spark: SparkSession, base: str) -> DataFrame:
     return counts.selectExpr(
         "stack(3, 'scored', scored, 'category', category, 'numeric', numeric) AS (outcome, rows)"
     )
+
+
+# Reference SQL (DuckDB) for the queries above, over views named after the tables.
+_CATS = E.CLEAN_CATEGORICAL
+_BUCKET_SQL = ("CAST(((row_id % 1000003) * (row_id % 1000003) * 43 + (row_id % 1000003) * 611953 + 42)"
+               " % 1000033 % 100 AS INTEGER)")
+_TRAIN_CTE = f"tr AS (SELECT *, CAST(price AS DOUBLE) AS label FROM fare_quotes_clean WHERE {_BUCKET_SQL} < 80)"
+_TEST_CTE = f"te AS (SELECT *, CAST(price AS DOUBLE) AS label FROM fare_quotes_clean WHERE {_BUCKET_SQL} >= 80)"
+
+
+def _chained_union_sql(src: str, extra: str = "") -> str:
+    parts = []
+    for i, c in enumerate(_CATS):
+        cond = " AND ".join([f"{p} IS NOT NULL" for p in _CATS[: i + 1]])
+        parts.append(f"SELECT {extra}'{c}' AS column_name, {c} AS value FROM {src} WHERE {cond}")
+    return " UNION ALL ".join(parts)
+
+
+def _vocab_sql(src: str, group: str = "") -> str:
+    extra = f"{group}, " if group else ""
+    part = f"{group}, column_name" if group else "column_name"
+    return f"""
+SELECT {extra}column_name, value, count(*) AS rows,
+       CAST(row_number() OVER (PARTITION BY {part} ORDER BY count(*) DESC, value) - 1 AS INTEGER) AS idx
+FROM ({_chained_union_sql(src, extra)}) GROUP BY {extra}column_name, value"""
+
+
+_VOCAB_CTE = f"v AS ({_vocab_sql('tr')})"
+_ALL_KNOWN = " AND ".join(f"{c} IS NOT NULL" for c in _CATS)
+
+
+def _indexed_sql(src: str) -> str:
+    joins = " ".join(
+        f"JOIN (SELECT value AS v_{c}, CAST(idx AS DOUBLE) AS {c}Ind FROM v WHERE column_name = '{c}') "
+        f"j_{c} ON {src}.{c} = j_{c}.v_{c}" for c in _CATS
+    )
+    return f"SELECT {src}.*, {', '.join(c + 'Ind' for c in _CATS)} FROM {src} {joins}"
+
+
+_WIDTH_CTE = "w AS (SELECT column_name, count(*) AS width FROM v GROUP BY column_name)"
+_IND_COLS = ", ".join(c + "Ind" for c in _CATS)
+
+CLEAN_FARE_TRAINING_TABLE_SQL = """
+SELECT row_id, airline, flight, source_city, departure_time, stops, arrival_time, destination_city,
+       class, duration, days_left, CAST(price AS DOUBLE) AS label FROM fare_quotes_clean"""
+KEYED_TRAIN_TEST_SPLIT_SQL = f"""
+SELECT row_id, {_BUCKET_SQL} AS bucket, CASE WHEN {_BUCKET_SQL} < 80 THEN 'train' ELSE 'test' END AS part
+FROM fare_quotes_clean"""
+KEYED_FOLD_ASSIGNMENT_SQL = f"""
+SELECT row_id, CAST({_BUCKET_SQL} % 3 AS INTEGER) AS fold FROM fare_quotes_clean WHERE {_BUCKET_SQL} < 80"""
+KEYED_HOLDOUT_SPLIT_SQL = f"""
+SELECT row_id, CASE WHEN {_BUCKET_SQL} < 64 THEN 'fit' ELSE 'validation' END AS role
+FROM fare_quotes_clean WHERE {_BUCKET_SQL} < 80"""
+CATEGORY_DOMAIN_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS value FROM fare_quotes_clean" for c in _CATS
+)
+CATEGORY_FREQUENCIES_SQL = f"""
+WITH u AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM fare_quotes_clean" for c in _CATS)}),
+c AS (SELECT column_name, value, count(*) AS rows FROM u GROUP BY column_name, value)
+SELECT column_name, value, rows,
+       CAST(CASE WHEN value IS NOT NULL THEN row_number() OVER (
+         PARTITION BY column_name, value IS NULL ORDER BY rows DESC, value) - 1 END AS INTEGER) AS rank
+FROM c"""
+CATEGORY_VOCABULARY_SQL = f"WITH {_TRAIN_CTE} {_vocab_sql('tr')}"
+INDEX_CATEGORIES_SQL = f"""
+WITH {_TRAIN_CTE}, {_VOCAB_CTE}
+SELECT row_id, {_IND_COLS} FROM ({_indexed_sql('tr')})"""
+ONE_HOT_SLOTS_SQL = f"""
+WITH {_TRAIN_CTE}, {_VOCAB_CTE}, {_WIDTH_CTE}, i AS ({_indexed_sql('tr')}),
+s AS ({" UNION ALL ".join(f"SELECT row_id, '{c}' AS column_name, CAST({c}Ind AS INTEGER) AS slot FROM i" for c in _CATS)})
+SELECT row_id, s.column_name, slot, CAST(width AS INTEGER) AS width, 1.0 AS value
+FROM s JOIN w ON s.column_name = w.column_name"""
+_LAYOUT_CTE = f"""
+o AS ({" UNION ALL ".join(
+    [f"SELECT '{c}' AS feature, {i} AS position" for i, c in enumerate(E.CLEAN_NUMERIC)]
+    + [f"SELECT '{c}', {len(E.CLEAN_NUMERIC) + i}" for i, c in enumerate(_CATS)])}),
+l AS (SELECT feature, CAST(position AS INTEGER) AS position,
+             CAST(CASE WHEN position < {len(E.CLEAN_NUMERIC)} THEN 1 ELSE COALESCE(width, 0) END AS INTEGER) AS width
+      FROM o LEFT JOIN w ON o.feature = w.column_name),
+lay AS (SELECT feature, position,
+               CAST(COALESCE(sum(width) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS start,
+               width FROM l)"""
+FEATURE_VECTOR_LAYOUT_SQL = f"WITH {_TRAIN_CTE}, {_VOCAB_CTE}, {_WIDTH_CTE}, {_LAYOUT_CTE.strip()} SELECT * FROM lay"
+ASSEMBLED_FEATURE_TRIPLES_SQL = f"""
+WITH {_TRAIN_CTE}, {_VOCAB_CTE}, {_WIDTH_CTE}, {_LAYOUT_CTE.strip()},
+i AS (SELECT * FROM ({_indexed_sql('tr')})
+      WHERE duration IS NOT NULL AND NOT isnan(duration) AND days_left IS NOT NULL),
+e AS ({" UNION ALL ".join(
+    [f"SELECT row_id, {j} AS slot, CAST({c} AS DOUBLE) AS value FROM i" for j, c in enumerate(E.CLEAN_NUMERIC)]
+    + [f"SELECT row_id, CAST({c}Ind AS INTEGER) + (SELECT start FROM lay WHERE feature = '{c}'), 1.0 FROM i" for c in _CATS])})
+SELECT row_id, CAST(slot AS INTEGER) AS slot, value FROM e WHERE value <> 0"""
+FIT_FARE_ENCODER_SQL = f"""
+WITH {_TRAIN_CTE}, {_TEST_CTE}, {_VOCAB_CTE}
+SELECT row_id, label, {_IND_COLS} FROM ({_indexed_sql('te')})
+WHERE duration IS NOT NULL AND NOT isnan(duration) AND days_left IS NOT NULL"""
+PER_FOLD_VOCABULARIES_SQL = f"""
+WITH {_TRAIN_CTE},
+fx AS (SELECT f.fold, tr.* FROM tr JOIN (SELECT 0 AS fold UNION ALL SELECT 1 UNION ALL SELECT 2) f
+       ON f.fold <> {_BUCKET_SQL} % 3)
+SELECT CAST(fold AS INTEGER) AS fold, column_name, value, rows, idx FROM ({_vocab_sql('fx', 'fold')})"""
+
+
+def _first_fail_sql() -> str:
+    joins = " ".join(
+        f"LEFT JOIN (SELECT value AS k_{c} FROM v WHERE column_name = '{c}') j_{c} ON te.{c} = j_{c}.k_{c}"
+        for c in _CATS
+    )
+    col = " ".join(f"WHEN te.{c} IS NULL OR k_{c} IS NULL THEN '{c}'" for c in _CATS)
+    reason = " ".join(f"WHEN te.{c} IS NULL THEN 'null' WHEN k_{c} IS NULL THEN 'unseen'" for c in _CATS)
+    return (f"SELECT te.*, CASE {col} END AS fail_column, CASE {reason} END AS fail_reason "
+            f"FROM te {joins}")
+
+
+UNSEEN_CATEGORY_REPORT_SQL = f"""
+WITH {_TRAIN_CTE}, {_TEST_CTE}, {_VOCAB_CTE}, t AS ({_first_fail_sql()})
+SELECT fail_column AS column_name, fail_reason AS reason, count(*) AS rows
+FROM t WHERE fail_column IS NOT NULL GROUP BY 1, 2"""
+SCORED_ROW_ACCOUNTING_SQL = f"""
+WITH {_TRAIN_CTE}, {_TEST_CTE}, {_VOCAB_CTE}, t AS ({_first_fail_sql()}),
+o AS (SELECT CASE WHEN fail_column IS NOT NULL THEN 'category'
+                  WHEN duration IS NULL OR isnan(duration) OR days_left IS NULL THEN 'numeric'
+                  ELSE 'scored' END AS outcome FROM t)
+SELECT k.outcome, count(o.outcome) AS rows
+FROM (SELECT 'scored' AS outcome UNION ALL SELECT 'category' UNION ALL SELECT 'numeric') k
+LEFT JOIN o ON k.outcome = o.outcome GROUP BY k.outcome"""
+
+ORACLE_SQL = {
+    "clean_fare_training_table": CLEAN_FARE_TRAINING_TABLE_SQL,
+    "keyed_train_test_split": KEYED_TRAIN_TEST_SPLIT_SQL,
+    "keyed_fold_assignment": KEYED_FOLD_ASSIGNMENT_SQL,
+    "keyed_holdout_split": KEYED_HOLDOUT_SPLIT_SQL,
+    "category_domain": CATEGORY_DOMAIN_SQL,
+    "category_frequencies": CATEGORY_FREQUENCIES_SQL,
+    "category_vocabulary": CATEGORY_VOCABULARY_SQL,
+    "index_categories": INDEX_CATEGORIES_SQL,
+    "one_hot_slots": ONE_HOT_SLOTS_SQL,
+    "feature_vector_layout": FEATURE_VECTOR_LAYOUT_SQL,
+    "assembled_feature_triples": ASSEMBLED_FEATURE_TRIPLES_SQL,
+    "fit_fare_encoder": FIT_FARE_ENCODER_SQL,
+    "per_fold_vocabularies": PER_FOLD_VOCABULARIES_SQL,
+    "unseen_category_report": UNSEEN_CATEGORY_REPORT_SQL,
+    "scored_row_accounting": SCORED_ROW_ACCOUNTING_SQL,
+}

@@ -227,3 +227,40 @@ def boosted_two_stumps(spark: SparkSession, base: str) -> DataFrame:
                          featureSubsetStrategy="all", seed=42).fit(tr)
     te = asm.transform(test.filter(F.col("days_left").isNotNull()).select(KEY, *feats, "label"))
     return model.transform(te).select(KEY, "prediction", "label")
+
+
+# Reference SQL (DuckDB) for the queries above whose results SQL can state exactly.
+_BUCKET_SQL = ("((row_id % 1000003) * (row_id % 1000003) * 43 + (row_id % 1000003) * 611953 + 42)"
+               " % 1000033 % 100")
+ELASTIC_NET_DAYS_LEFT_SQL = f"""
+WITH s AS (SELECT corr(days_left, price) AS r, stddev_pop(days_left) AS sx, stddev_pop(price) AS sy,
+                  avg(days_left) AS mx, avg(price) AS my
+           FROM fare_quotes_clean WHERE {_BUCKET_SQL} < 80 AND days_left IS NOT NULL),
+g AS (SELECT grid_id, reg_param, elastic_net_param FROM tuning_grid
+      WHERE model = 'linear-regression' AND fit_intercept),
+k AS (SELECT grid_id,
+        CASE WHEN sx = 0 OR sx IS NULL OR r IS NULL THEN 0.0
+             ELSE sign(r) * greatest(abs(r) - elastic_net_param * (reg_param / sy), 0.0)
+                  / (1 + (1 - elastic_net_param) * (reg_param / sy)) * sy / sx END AS slope,
+        mx, my
+      FROM g, s)
+SELECT grid_id, slope, my - slope * mx AS intercept FROM k"""
+FOREST_STUMP_CLASS_MEANS_SQL = f"""
+WITH f AS (SELECT row_id, COALESCE(class = 'Business', FALSE) AS b, CAST(price AS DOUBLE) AS label,
+                  {_BUCKET_SQL} < 80 AS is_train FROM fare_quotes_clean),
+m AS (SELECT b, avg(label) AS mean FROM f WHERE is_train GROUP BY b)
+SELECT row_id, mean AS prediction, label FROM f JOIN m USING (b) WHERE NOT is_train"""
+BOOSTED_TWO_STUMPS_SQL = f"""
+WITH f AS (SELECT row_id, COALESCE(class = 'Business', FALSE) AS b, days_left <= 14 AS s,
+                  CAST(price AS DOUBLE) AS label, {_BUCKET_SQL} < 80 AS is_train
+           FROM fare_quotes_clean WHERE days_left IS NOT NULL),
+m1 AS (SELECT b, avg(label) AS m1 FROM f WHERE is_train GROUP BY b),
+m2 AS (SELECT s, avg(label - m1) AS r FROM f JOIN m1 USING (b) WHERE is_train GROUP BY s)
+SELECT row_id, m1 + 0.2 * r AS prediction, label
+FROM f JOIN m1 USING (b) JOIN m2 USING (s) WHERE NOT is_train"""
+
+ORACLE_SQL = {
+    "elastic_net_days_left": ELASTIC_NET_DAYS_LEFT_SQL,
+    "forest_stump_class_means": FOREST_STUMP_CLASS_MEANS_SQL,
+    "boosted_two_stumps": BOOSTED_TWO_STUMPS_SQL,
+}

@@ -109,3 +109,68 @@ def write_prediction_folders(spark: SparkSession, base: str, out_dir: str | None
     preds = tables.predictions(spark, base)
     models = write_folders(preds, root)
     return read_prediction_folders(spark, root, models)
+
+
+# Reference SQL (DuckDB) for the queries above, over views named after the tables.
+def _metrics_sql(src: str, keys: str) -> str:
+    return f"""
+SELECT {keys}, count(*) FILTER (WHERE ok) AS n,
+  avg(CASE WHEN ok THEN (label - prediction) * (label - prediction) END) AS mse,
+  sqrt(avg(CASE WHEN ok THEN (label - prediction) * (label - prediction) END)) AS rmse,
+  CASE WHEN var_pop(CASE WHEN ok THEN label END) <> 0
+       THEN 1 - avg(CASE WHEN ok THEN (label - prediction) * (label - prediction) END)
+                / var_pop(CASE WHEN ok THEN label END) END AS r2,
+  avg(CASE WHEN ok THEN abs(label - prediction) END) AS mae,
+  avg(CASE WHEN ok THEN (prediction - avg_y) * (prediction - avg_y) END) AS explained_variance
+FROM (SELECT *, label IS NOT NULL AND prediction IS NOT NULL AS ok,
+             avg(CASE WHEN label IS NOT NULL AND prediction IS NOT NULL THEN label END)
+               OVER (PARTITION BY {keys}) AS avg_y
+      FROM {src})
+GROUP BY {keys}"""
+
+
+REGRESSION_METRICS_SQL = _metrics_sql("fare_predictions", "model")
+VALIDATION_SCORE_SQL = f"""
+SELECT model, 'rmse' AS metric, rmse AS value, TRUE AS better_is_lower FROM ({REGRESSION_METRICS_SQL})"""
+COMPARE_MODELS_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY rmse ASC NULLS LAST, model) AS INTEGER) AS rank,
+       row_number() OVER (ORDER BY rmse ASC NULLS LAST, model) = 1 AS is_best
+FROM ({REGRESSION_METRICS_SQL})"""
+REGRESSION_METRICS_BY_CATEGORY_SQL = _metrics_sql(
+    "(SELECT p.*, c.class AS value FROM fare_predictions p JOIN fare_quotes_clean c ON p.row_id = c.row_id)",
+    "model, value")
+METRIC_ROLLUP_BY_SCORED_DAY_SQL = _metrics_sql(
+    "(SELECT *, CAST(timezone('UTC', scored_at) AS DATE) AS scored_day FROM fare_predictions)",
+    "model, scored_day")
+PREDICTION_LABEL_CHECK_SQL = """
+WITH j AS (SELECT p.model, p.row_id, p.label, c.row_id AS found, CAST(c.price AS DOUBLE) AS price
+           FROM fare_predictions p LEFT JOIN fare_quotes_clean c ON p.row_id = c.row_id),
+a AS (SELECT model, count(*) AS n, count(*) FILTER (WHERE found IS NULL) AS missing_rows,
+             count(*) FILTER (WHERE found IS NOT NULL AND label IS DISTINCT FROM price) AS label_mismatch
+      FROM j GROUP BY model),
+d AS (SELECT model, CAST(sum(c - 1) AS BIGINT) AS duplicate_pairs
+      FROM (SELECT model, row_id, count(*) AS c FROM fare_predictions GROUP BY model, row_id) GROUP BY model)
+SELECT a.model, n, missing_rows, label_mismatch, duplicate_pairs FROM a JOIN d ON a.model = d.model"""
+PREDICTION_SERIES_SQL = """
+SELECT model, CAST(seq AS INTEGER) AS seq, row_id, prediction, label FROM (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY row_id, pred_id) AS seq FROM fare_predictions)
+WHERE seq <= 1000"""
+WORST_PREDICTIONS_TOP_K_SQL = """
+WITH t AS (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY abs_error DESC NULLS LAST, row_id) AS rk
+  FROM (SELECT *, abs(label - prediction) AS abs_error FROM fare_predictions))
+SELECT model, CAST(rk AS INTEGER) AS rank, t.row_id, c.flight, c.class, prediction, label, abs_error
+FROM t LEFT JOIN fare_quotes_clean c ON t.row_id = c.row_id WHERE rk <= 20"""
+WRITE_PREDICTION_FOLDERS_SQL = "SELECT model, row_id, prediction, label FROM fare_predictions"
+
+ORACLE_SQL = {
+    "regression_metrics": REGRESSION_METRICS_SQL,
+    "validation_score": VALIDATION_SCORE_SQL,
+    "compare_models": COMPARE_MODELS_SQL,
+    "regression_metrics_by_category": REGRESSION_METRICS_BY_CATEGORY_SQL,
+    "metric_rollup_by_scored_day": METRIC_ROLLUP_BY_SCORED_DAY_SQL,
+    "prediction_label_check": PREDICTION_LABEL_CHECK_SQL,
+    "prediction_series": PREDICTION_SERIES_SQL,
+    "worst_predictions_top_k": WORST_PREDICTIONS_TOP_K_SQL,
+    "write_prediction_folders": WRITE_PREDICTION_FOLDERS_SQL,
+}

@@ -227,25 +227,6 @@ WITH {_DURATION_CTE.strip()}
 SELECT {_RAW_COLUMNS},
   CASE WHEN Route IS NULL THEN 'null_route' WHEN NOT stops_ok THEN 'bad_stops' ELSE 'bad_duration' END AS reason
 FROM dd WHERE Route IS NULL OR NOT stops_ok OR fatal_duration"""
-STREAM_QUARANTINE_RAW_QUOTES_SQL = f"""
-SELECT quote_id, Duration, Total_Stops, Route, received_at, reason
-FROM ({QUARANTINE_UNREADABLE_RAW_FARES_SQL})"""
-STREAM_CATEGORY_DOMAIN_SQL = """
-WITH p AS (SELECT received_at, Airline, Source, Destination,
-                  replace(Additional_Info, 'No info', 'No Info') AS Additional_Info
-           FROM fare_quotes_raw WHERE Route IS NOT NULL),
-u AS (SELECT 'Airline' AS column_name, Airline AS value, received_at FROM p UNION ALL
-      SELECT 'Source', Source, received_at FROM p UNION ALL
-      SELECT 'Destination', Destination, received_at FROM p UNION ALL
-      SELECT 'Additional_Info', Additional_Info, received_at FROM p)
-SELECT column_name, value, count(*) AS rows, min(received_at) AS first_received
-FROM u WHERE value IS NOT NULL GROUP BY column_name, value"""
-STREAM_QUOTE_LAG_BY_DAY_SQL = """
-SELECT CAST(timezone('UTC', scraped_at) AS DATE) AS scraped_day, count(*) AS rows,
-       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(scraped_at) > 24 * 3600000000) AS late_rows,
-       max((epoch_us(received_at) - epoch_us(scraped_at)) / 3600000000.0) AS max_lag_hours
-FROM fare_quotes_raw GROUP BY 1"""
-
 ORACLE_SQL = {
     "read_raw_fares_typed": READ_RAW_FARES_TYPED_SQL,
     "rows_missing_route": ROWS_MISSING_ROUTE_SQL,
@@ -260,8 +241,4 @@ ORACLE_SQL = {
     "raw_fare_feature_job": RAW_FARE_FEATURE_JOB_SQL,
     "raw_fare_validation_report": RAW_FARE_VALIDATION_REPORT_SQL,
     "quarantine_unreadable_raw_fares": QUARANTINE_UNREADABLE_RAW_FARES_SQL,
-    "stream_raw_fare_features": RAW_FARE_FEATURE_JOB_SQL,
-    "stream_quarantine_raw_quotes": STREAM_QUARANTINE_RAW_QUOTES_SQL,
-    "stream_category_domain": STREAM_CATEGORY_DOMAIN_SQL,
-    "stream_quote_lag_by_day": STREAM_QUOTE_LAG_BY_DAY_SQL,
 }

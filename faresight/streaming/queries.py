@@ -26,6 +26,8 @@ from faresight.operators import features as FT
 from faresight.operators import metrics as M
 from faresight.operators.models import FOREST, FareModel, fit_fare_model
 from faresight.operators import tuning as T
+from faresight.plans import predictions as PRED
+from faresight.plans import raw_quotes as RAW
 from faresight.session import fresh_dir
 from faresight.sources import tables
 from faresight.streaming.sources import prediction_stream, raw_quote_stream
@@ -308,3 +310,35 @@ def online_error_drift(spark: SparkSession, base: str, window: str = "10 minutes
     _run(drift_stream_query(prediction_stream(spark, base), os.path.join(out, "result"),
                             os.path.join(out, "_checkpoint"), window))
     return error_drift(spark.read.parquet(os.path.join(out, "result")), threshold)
+
+
+# Reference SQL (DuckDB) of the final results of the streams above, over views
+# named after the tables.
+STREAM_QUARANTINE_RAW_QUOTES_SQL = f"""
+SELECT quote_id, Duration, Total_Stops, Route, received_at, reason
+FROM ({RAW.QUARANTINE_UNREADABLE_RAW_FARES_SQL})"""
+STREAM_CATEGORY_DOMAIN_SQL = """
+WITH p AS (SELECT received_at, Airline, Source, Destination,
+                  replace(Additional_Info, 'No info', 'No Info') AS Additional_Info
+           FROM fare_quotes_raw WHERE Route IS NOT NULL),
+u AS (SELECT 'Airline' AS column_name, Airline AS value, received_at FROM p UNION ALL
+      SELECT 'Source', Source, received_at FROM p UNION ALL
+      SELECT 'Destination', Destination, received_at FROM p UNION ALL
+      SELECT 'Additional_Info', Additional_Info, received_at FROM p)
+SELECT column_name, value, count(*) AS rows, min(received_at) AS first_received
+FROM u WHERE value IS NOT NULL GROUP BY column_name, value"""
+STREAM_QUOTE_LAG_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', scraped_at) AS DATE) AS scraped_day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(scraped_at) > 24 * 3600000000) AS late_rows,
+       max((epoch_us(received_at) - epoch_us(scraped_at)) / 3600000000.0) AS max_lag_hours
+FROM fare_quotes_raw GROUP BY 1"""
+
+STREAM_PREDICTION_METRICS_SQL = PRED.REGRESSION_METRICS_SQL
+
+ORACLE_SQL = {
+    "stream_raw_fare_features": RAW.RAW_FARE_FEATURE_JOB_SQL,
+    "stream_quarantine_raw_quotes": STREAM_QUARANTINE_RAW_QUOTES_SQL,
+    "stream_category_domain": STREAM_CATEGORY_DOMAIN_SQL,
+    "stream_quote_lag_by_day": STREAM_QUOTE_LAG_BY_DAY_SQL,
+    "stream_prediction_metrics": STREAM_PREDICTION_METRICS_SQL,
+}
