@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators import encoding as E
+from faresight.session import spread
 
 LINEAR = "linear-regression"
 FOREST = "random-forest-trees"
@@ -90,11 +91,14 @@ def linear_estimator(reg_param: float = 0.1, elastic_net_param: float = 0.0,
 
 
 def forest_estimator(num_trees: int = 20, max_depth: int = 5, seed: int = 42,
-                     bootstrap: bool = True, subset: str = "auto") -> RandomForestRegressor:
+                     bootstrap: bool = True, subset: str = "auto",
+                     node_memory_mb: int = 1024) -> RandomForestRegressor:
+    # A larger node-statistics budget lets each pass over the data grow more
+    # nodes of deep trees at once; it changes the number of passes, not the trees.
     return RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=int(num_trees),
         maxDepth=int(max_depth), maxBins=32, impurity="variance", bootstrap=bootstrap,
-        featureSubsetStrategy=subset, seed=int(seed),
+        featureSubsetStrategy=subset, seed=int(seed), maxMemoryInMB=int(node_memory_mb),
     )
 
 
@@ -162,7 +166,7 @@ def fit_fare_model(train: DataFrame, family: str, params: dict | None = None,
                    numeric: Sequence[str] = E.CLEAN_NUMERIC, seed: int = 42) -> FareModel:
     """Learn the encoder on ``train`` and fit one model of a family on it."""
     encoder = FareEncoder.fit(train, categorical, numeric)
-    indexed = encoder.index(train).persist()
+    indexed = spread(encoder.index(train)).persist()
     try:
         return fit_indexed(encoder, indexed, estimator_for(family, params or {}, encoder.width, seed))
     finally:

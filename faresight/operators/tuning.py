@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.operators import encoding as E
+from faresight.session import spread
 from faresight.operators import metrics as M
 from faresight.operators.models import (
     FareEncoder, FareModel, estimator_for, fit_fare_model, fit_indexed,
@@ -75,7 +76,7 @@ def _run(tasks, parallelism: int):
 
 def _evaluate(encoder: FareEncoder, fit_rows: DataFrame, val_rows: DataFrame,
               candidates: Sequence[Candidate], seed: int, parallelism: int):
-    fit_idx = encoder.index(fit_rows).persist()
+    fit_idx = spread(encoder.index(fit_rows)).persist()
     val_idx = encoder.index(val_rows).persist()
     try:
         def task(c: Candidate):

@@ -56,3 +56,16 @@ def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Make sure an iterative fit has at least one partition per core.
+
+    Small inputs (one Parquet file) arrive as a single partition and would run
+    every pass of a model fit as one task.  Inputs that already have enough
+    partitions are returned unchanged, so large tables pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
