@@ -31,6 +31,11 @@ FAMILIES = (LINEAR, FOREST, BOOSTED)
 # equations in one distributed pass (Spark ML's own limit); wider vectors use
 # the iterative solver.
 NORMAL_SOLVER_MAX_FEATURES = 4096
+# Without an L1 term the normal-equation path also inverts the d x d Gram
+# matrix on the driver (O(d^3)); above this width the iterative solver is
+# cheaper.  With an L1 term the normal path solves on the Gram matrix
+# iteratively and needs no inverse, so it stays the fastest up to the limit.
+NORMAL_SOLVER_MAX_FEATURES_WITHOUT_L1 = 2048
 
 
 @dataclass
@@ -82,7 +87,9 @@ class FareEncoder:
 
 def linear_estimator(reg_param: float = 0.1, elastic_net_param: float = 0.0,
                      fit_intercept: bool = True, width: int = 0) -> LinearRegression:
-    solver = "normal" if width <= NORMAL_SOLVER_MAX_FEATURES else "l-bfgs"
+    limit = (NORMAL_SOLVER_MAX_FEATURES if elastic_net_param > 0 and reg_param > 0
+             else NORMAL_SOLVER_MAX_FEATURES_WITHOUT_L1)
+    solver = "normal" if width <= limit else "l-bfgs"
     return LinearRegression(
         featuresCol="features", labelCol="label", regParam=float(reg_param),
         elasticNetParam=float(elastic_net_param), fitIntercept=bool(fit_intercept),
