@@ -133,39 +133,39 @@ class FareModel:
     """A fitted encoder plus a fitted Spark ML pipeline."""
 
     encoder: FareEncoder
-    pipeline: PipelineModel
+    fitted: PipelineModel
 
     def score(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """(*keep, prediction, label) for every row the encoder can encode.
 
         Row-wise: a row's prediction does not depend on the other rows.
         """
-        out = self.pipeline.transform(self.encoder.index(df))
+        out = self.fitted.transform(self.encoder.index(df))
         return out.select(*[F.col(k) for k in keep], "prediction",
                           F.col("label").cast("double").alias("label"))
 
     def save(self, path: str) -> None:
         """Write the vocabulary and the pipeline under ``path``, replacing them."""
         self.encoder.vocabulary.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
-        self.pipeline.write().overwrite().save(os.path.join(path, "model"))
+        self.fitted.write().overwrite().save(os.path.join(path, "model"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FareModel":
         vocab = spark.read.parquet(os.path.join(path, "vocabulary"))
-        pipeline = PipelineModel.load(os.path.join(path, "model"))
-        ohe = next(s for s in pipeline.stages if isinstance(s, OneHotEncoderModel))
-        asm = next(s for s in pipeline.stages if isinstance(s, VectorAssembler))
+        fitted = PipelineModel.load(os.path.join(path, "model"))
+        ohe = next(s for s in fitted.stages if isinstance(s, OneHotEncoderModel))
+        asm = next(s for s in fitted.stages if isinstance(s, VectorAssembler))
         categorical = [c[: -len(E.INDEX_SUFFIX)] for c in ohe.getInputCols()]
         vec = {c + E.VECTOR_SUFFIX for c in categorical}
         numeric = [c for c in asm.getInputCols() if c not in vec]
         sizes = dict(zip(categorical, (int(s) for s in ohe.categorySizes)))
-        return cls(FareEncoder(tuple(categorical), tuple(numeric), vocab, sizes), pipeline)
+        return cls(FareEncoder(tuple(categorical), tuple(numeric), vocab, sizes), fitted)
 
 
 def fit_indexed(encoder: FareEncoder, indexed: DataFrame, estimator) -> FareModel:
     """Fit the one-hot, assembler and estimator stages on already indexed rows."""
-    pipeline = Pipeline(stages=[*encoder.stages(), estimator]).fit(indexed)
-    return FareModel(encoder, pipeline)
+    fitted = Pipeline(stages=[*encoder.stages(), estimator]).fit(indexed)
+    return FareModel(encoder, fitted)
 
 
 def fit_fare_model(train: DataFrame, family: str, params: dict | None = None,

@@ -83,7 +83,7 @@ def _evaluate(encoder: FareEncoder, fit_rows: DataFrame, val_rows: DataFrame,
             def run():
                 model = fit_indexed(encoder, fit_idx, estimator_for(c.family, c.params,
                                                                     encoder.width, seed))
-                scored = model.pipeline.transform(val_idx).select("prediction", "label")
+                scored = model.fitted.transform(val_idx).select("prediction", "label")
                 return _rmse_and_count(scored)
             return run
         return _run([task(c) for c in candidates], parallelism)

@@ -224,7 +224,8 @@ def scored_row_accounting(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the queries above, over views named after the tables.
+# DuckDB SQL stating the results of the queries above, over views named after the
+# tables; the tests compare each query with it.
 _CATS = E.CLEAN_CATEGORICAL
 _BUCKET_SQL = ("CAST(((row_id % 1000003) * (row_id % 1000003) * 43 + (row_id % 1000003) * 611953 + 42)"
                " % 1000033 % 100 AS INTEGER)")

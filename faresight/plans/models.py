@@ -229,7 +229,8 @@ def boosted_two_stumps(spark: SparkSession, base: str) -> DataFrame:
     return model.transform(te).select(KEY, "prediction", "label")
 
 
-# Reference SQL (DuckDB) for the queries above whose results SQL can state exactly.
+# DuckDB SQL stating the results of the queries above that SQL can state exactly;
+# the tests compare each query with it.
 _BUCKET_SQL = ("((row_id % 1000003) * (row_id % 1000003) * 43 + (row_id % 1000003) * 611953 + 42)"
                " % 1000033 % 100")
 ELASTIC_NET_DAYS_LEFT_SQL = f"""

@@ -111,7 +111,8 @@ def write_prediction_folders(spark: SparkSession, base: str, out_dir: str | None
     return read_prediction_folders(spark, root, models)
 
 
-# Reference SQL (DuckDB) for the queries above, over views named after the tables.
+# DuckDB SQL stating the results of the queries above, over views named after the
+# tables; the tests compare each query with it.
 def _metrics_sql(src: str, keys: str) -> str:
     return f"""
 SELECT {keys}, count(*) FILTER (WHERE ok) AS n,

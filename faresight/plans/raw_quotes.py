@@ -41,22 +41,26 @@ def raw_price_label(spark: SparkSession, base: str) -> DataFrame:
 
 
 def journey_date_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Day of month and month of each quote's d/MM/yyyy journey date (null when unreadable)."""
     raw = tables.raw_quotes(spark, base)
     parts = features.journey_date_parts(raw)
     return raw.select("quote_id", *[c.alias(n) for n, c in parts.items()])
 
 
 def journey_weekday(spark: SparkSession, base: str) -> DataFrame:
+    """Day of week of the journey date, Sunday = 1 to Saturday = 7 (a feature kept off by default)."""
     raw = tables.raw_quotes(spark, base)
     return raw.select("quote_id", features.journey_weekday(raw).alias("Journey_WeekDay"))
 
 
 def departure_clock_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Integer hour and minute of the HH:mm departure time; no range check."""
     raw = tables.raw_quotes(spark, base)
     return raw.select("quote_id", *[c.alias(n) for n, c in features.departure_parts().items()])
 
 
 def arrival_clock_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Integer hour and minute of the arrival time, ignoring its arrival-day suffix."""
     raw = tables.raw_quotes(spark, base)
     return raw.select("quote_id", *[c.alias(n) for n, c in features.arrival_parts().items()])
 
@@ -70,6 +74,7 @@ def duration_parts(spark: SparkSession, base: str, on_invalid: str = P.ON_INVALI
 
 
 def normalize_additional_info(spark: SparkSession, base: str) -> DataFrame:
+    """The extra-information note with every 'No info' spelled 'No Info'."""
     raw = tables.raw_quotes(spark, base)
     return raw.select("quote_id", P.normalize_info("Additional_Info").alias("Additional_Info"))
 
@@ -116,7 +121,8 @@ def quarantine_unreadable_raw_fares(spark: SparkSession, base: str,
     return spark.read.parquet(os.path.join(root, "quarantine"))
 
 
-# Reference SQL (DuckDB) for the queries above, over views named after the tables.
+# DuckDB SQL stating the results of the queries above, over views named after the
+# tables; the tests compare each query with it.
 # Shared fragments: a strict 32-bit integer, the d/MM/yyyy date, and duration parts.
 def _strict_int_sql(x: str) -> str:
     return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END"

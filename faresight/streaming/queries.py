@@ -312,7 +312,7 @@ def online_error_drift(spark: SparkSession, base: str, window: str = "10 minutes
     return error_drift(spark.read.parquet(os.path.join(out, "result")), threshold)
 
 
-# Reference SQL (DuckDB) of the final results of the streams above, over views
+# DuckDB SQL stating the final results of the streams above, over views
 # named after the tables.
 STREAM_QUARANTINE_RAW_QUOTES_SQL = f"""
 SELECT quote_id, Duration, Total_Stops, Route, received_at, reason
