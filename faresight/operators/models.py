@@ -99,7 +99,7 @@ def linear_estimator(reg_param: float = 0.1, elastic_net_param: float = 0.0,
 
 def forest_estimator(num_trees: int = 20, max_depth: int = 5, seed: int = 42,
                      bootstrap: bool = True, subset: str = "auto",
-                     node_memory_mb: int = 1024) -> RandomForestRegressor:
+                     node_memory_mb: int = 512) -> RandomForestRegressor:
     # A larger node-statistics budget lets each pass over the data grow more
     # nodes of deep trees at once; it changes the number of passes, not the trees.
     return RandomForestRegressor(

@@ -22,7 +22,7 @@ from faresight.operators import encoding as E
 from faresight.session import spread
 from faresight.operators import metrics as M
 from faresight.operators.models import (
-    FareEncoder, FareModel, estimator_for, fit_fare_model, fit_indexed,
+    LINEAR, FareEncoder, FareModel, estimator_for, fit_fare_model, fit_indexed,
 )
 
 GRID_PARAMS = ("elastic_net_param", "reg_param", "fit_intercept", "max_depth", "num_trees",
@@ -67,6 +67,11 @@ def _pick(scores: dict[int, float | None]) -> int:
     return min(usable)[1]
 
 
+def default_parallelism(candidates: Sequence[Candidate]) -> int:
+    """Concurrent candidate fits: 4 for linear searches, 1 for tree searches."""
+    return 4 if candidates and candidates[0].family == LINEAR else 1
+
+
 def _run(tasks, parallelism: int):
     if parallelism <= 1:
         return [t() for t in tasks]
@@ -75,7 +80,9 @@ def _run(tasks, parallelism: int):
 
 
 def _evaluate(encoder: FareEncoder, fit_rows: DataFrame, val_rows: DataFrame,
-              candidates: Sequence[Candidate], seed: int, parallelism: int):
+              candidates: Sequence[Candidate], seed: int, parallelism: int | None):
+    if parallelism is None:
+        parallelism = default_parallelism(candidates)
     fit_idx = spread(encoder.index(fit_rows)).persist()
     val_idx = encoder.index(val_rows).persist()
     try:
@@ -95,7 +102,7 @@ def _evaluate(encoder: FareEncoder, fit_rows: DataFrame, val_rows: DataFrame,
 def cross_validate(train: DataFrame, candidates: Sequence[Candidate], fold_col: str = "fold",
                    categorical: Sequence[str] = E.CLEAN_CATEGORICAL,
                    numeric: Sequence[str] = E.CLEAN_NUMERIC, seed: int = 42,
-                   parallelism: int = 4) -> SearchResult:
+                   parallelism: int | None = None) -> SearchResult:
     """k-fold search: mean validation RMSE over folds per candidate, then refit.
 
     ``train`` carries an integer ``fold_col``.  Each fold's encoder is learned
@@ -126,7 +133,7 @@ def cross_validate(train: DataFrame, candidates: Sequence[Candidate], fold_col:
 def holdout_validate(train: DataFrame, candidates: Sequence[Candidate], role_col: str = "role",
                      categorical: Sequence[str] = E.CLEAN_CATEGORICAL,
                      numeric: Sequence[str] = E.CLEAN_NUMERIC, seed: int = 42,
-                     parallelism: int = 4) -> SearchResult:
+                     parallelism: int | None = None) -> SearchResult:
     """Hold-out search: fit on role 'fit', score on role 'validation', then refit."""
     fit_rows = train.filter(F.col(role_col) == "fit")
     val_rows = train.filter(F.col(role_col) == "validation")

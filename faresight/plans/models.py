@@ -67,7 +67,7 @@ def _train_with_folds(spark: SparkSession, base: str) -> tuple[DataFrame, DataFr
     return train, test
 
 
-def search(spark: SparkSession, base: str, family: str, parallelism: int = 4,
+def search(spark: SparkSession, base: str, family: str, parallelism: int | None = None,
            seed: int = 42) -> tuple[T.SearchResult, DataFrame]:
     """Run one family's search on the keyed training rows; returns it and the test rows."""
     train, test = _train_with_folds(spark, base)
