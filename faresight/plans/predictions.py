@@ -52,25 +52,27 @@ def metric_rollup_by_scored_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prediction_label_check(spark: SparkSession, base: str) -> DataFrame:
-    """Per model: rows, rows pointing at no fare, labels differing from the price, repeats."""
+    """Per model: rows, rows pointing at no fare, labels differing from the price, repeats.
+
+    One shuffle join on row_id (unique on the fares side); the per-(model, row_id)
+    aggregate reuses the join's row_id partitioning, and the per-model totals
+    are partially aggregated before their small shuffle.
+    """
     preds = tables.predictions(spark, base).select("model", "row_id", "label")
     fares = tables.clean_fares(spark, base).select(
         "row_id", F.col("price").cast("double").alias("_price"), F.lit(True).alias("_found")
     )
-    joined = preds.join(fares, "row_id", "left")
-    per_row = joined.groupBy("model").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("_found").isNull()).alias("missing_rows"),
+    per_pair = preds.join(fares, "row_id", "left").groupBy("model", "row_id").agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.count_if(F.col("_found").isNull()).alias("_missing"),
         F.count_if(F.col("_found").isNotNull() & ~F.col("label").eqNullSafe(F.col("_price")))
-        .alias("label_mismatch"),
-    )
-    repeats = (
-        preds.groupBy("model", "row_id").agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy("model").agg(F.sum(F.col("_c") - 1).alias("duplicate_pairs"))
+        .alias("_mismatch"),
     )
-    return per_row.join(repeats, "model").select(
-        "model", F.col("n").cast("bigint"), F.col("missing_rows").cast("bigint"),
-        F.col("label_mismatch").cast("bigint"), F.col("duplicate_pairs").cast("bigint"),
+    return per_pair.groupBy("model").agg(
+        F.sum("_c").cast("bigint").alias("n"),
+        F.sum("_missing").cast("bigint").alias("missing_rows"),
+        F.sum("_mismatch").cast("bigint").alias("label_mismatch"),
+        F.sum(F.col("_c") - 1).cast("bigint").alias("duplicate_pairs"),
     )
 
 
