@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Folders made for local sessions that had no shared folder, by application id.
+_LOCAL_SHARED: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -24,15 +26,15 @@ def shared_dir(spark: SparkSession) -> str:
     fresh temporary folder; a cluster session without it is an error, because a
     machine-local folder is not visible to the executors.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_SHARED.get(sc.applicationId)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder on shared storage for this cluster"
             )
         path = tempfile.mkdtemp(prefix="faresight-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        _LOCAL_SHARED[sc.applicationId] = path
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
     return path
