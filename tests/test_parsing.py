@@ -1,7 +1,6 @@
 """Edge cases of the raw-quote parsing rules, on small rows built here."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from faresight.functions import parsing as P
 from faresight.operators import features
