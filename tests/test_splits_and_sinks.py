@@ -45,3 +45,15 @@ def test_prediction_folders_round_trip_and_refuse_overwrite(spark, sf01, tmp_pat
     with pytest.raises(FileExistsError):
         sinks.write_prediction_folders(src, out)
     assert sorted(os.listdir(out)) == before
+
+
+def test_prediction_folders_with_unusual_model_names(spark, tmp_path):
+    # Model names with characters that folder names must escape (made up for the test).
+    df = spark.createDataFrame(
+        [("a b:c", 1, 1.5, 2.0), ("x=y%", 2, 0.1, 0.2), ("plain", 3, 1e-17, 3.0)],
+        "model string, row_id long, prediction double, label double")
+    out = str(tmp_path / "odd-names")
+    models = sinks.write_prediction_folders(df, out)
+    assert sorted(os.listdir(out)) == sorted(models)
+    back = sinks.read_prediction_folders(spark, out, models)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
