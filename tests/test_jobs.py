@@ -46,3 +46,18 @@ def test_typed_csv_reader(spark, tmp_path):
     assert str(rows[0]["Date_of_Journey"]) == "2019-03-24" and rows[0]["Price"] == 3897
     assert rows[1]["Date_of_Journey"] is None and rows[1]["Price"] is None
     assert RAW_DDL.startswith("Airline STRING")
+
+
+def test_inferred_csv_round_trip_feeds_the_training_table(spark, sf001, tmp_path):
+    from faresight.sources.clean_fares import clean_training_table, read_inferred_csv
+
+    src = spark.read.parquet(os.path.join(sf001, "fare_quotes_clean.parquet"))
+    path = str(tmp_path / "clean.csv")
+    src.write.csv(path, header=True)
+    back = read_inferred_csv(spark, path)
+    assert dict(back.dtypes)["days_left"] == "int" and dict(back.dtypes)["duration"] == "double"
+    table = clean_training_table(back)
+    assert table.columns[-1] == "label" and "price" not in table.columns
+    assert table.count() == src.count()
+    assert table.select("row_id", "label").exceptAll(
+        src.selectExpr("row_id", "CAST(price AS DOUBLE) AS label")).count() == 0
