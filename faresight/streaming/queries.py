@@ -36,6 +36,17 @@ QUARANTINE_COLUMNS = ("quote_id", "Duration", "Total_Stops", "Route", "received_
 RAW_INFO_COLUMNS = ("Airline", "Source", "Destination", "Additional_Info")
 
 
+def _trigger(writer, trigger_once: bool | str):
+    """``True``: process what is available, then stop; a string such as
+    ``"1 minute"``: run continuously on that processing-time interval;
+    ``False``: Spark's default (next batch as soon as the last one ends)."""
+    if trigger_once is True:
+        return writer.trigger(availableNow=True)
+    if isinstance(trigger_once, str):
+        return writer.trigger(processingTime=trigger_once)
+    return writer
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -62,7 +73,7 @@ FEATURE_SCHEMA = (
 
 
 def feature_stream_query(raw: DataFrame, out_dir: str, checkpoint: str,
-                         trigger_once: bool = True) -> StreamingQuery:
+                         trigger_once: bool | str = True) -> StreamingQuery:
     """Append feature rows of arriving quotes; unreadable rows go to a quarantine.
 
     Each micro-batch writes ``features/batch=<id>`` and ``quarantine/batch=<id>``
@@ -78,7 +89,7 @@ def feature_stream_query(raw: DataFrame, out_dir: str, checkpoint: str,
         tagged.unpersist()
 
     writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    writer = _trigger(writer, trigger_once)
     return writer.start()
 
 
@@ -95,12 +106,12 @@ def stream_raw_fare_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_stream_query(raw: DataFrame, out_dir: str, checkpoint: str,
-                            trigger_once: bool = True) -> StreamingQuery:
+                            trigger_once: bool | str = True) -> StreamingQuery:
     """Append quotes the raw job cannot read, with their reason, through the file sink."""
     bad = raw.withColumn("reason", FT.quarantine_reason()).filter(F.col("reason").isNotNull())
     writer = (bad.select(*QUARANTINE_COLUMNS).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    writer = _trigger(writer, trigger_once)
     return writer.start(out_dir)
 
 
@@ -120,7 +131,7 @@ def _replace_table(path: str):
 
 
 def metrics_stream_query(preds: DataFrame, result_path: str, checkpoint: str,
-                         trigger_once: bool = True) -> StreamingQuery:
+                         trigger_once: bool | str = True) -> StreamingQuery:
     """Running metrics per model: mergeable partial aggregates kept in the state store."""
     agg = preds.groupBy("model").agg(*M.metric_aggregates())
 
@@ -129,7 +140,7 @@ def metrics_stream_query(preds: DataFrame, result_path: str, checkpoint: str,
 
     writer = (agg.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    writer = _trigger(writer, trigger_once)
     return writer.start()
 
 
@@ -142,7 +153,7 @@ def stream_prediction_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_domain_query(raw: DataFrame, result_path: str, checkpoint: str,
-                          trigger_once: bool = True) -> StreamingQuery:
+                          trigger_once: bool | str = True) -> StreamingQuery:
     """Distinct raw category values seen so far, with counts and first arrival."""
     present = raw.filter(F.col("Route").isNotNull()).withColumn(
         "Additional_Info", P.normalize_info("Additional_Info"))
@@ -152,7 +163,7 @@ def category_domain_query(raw: DataFrame, result_path: str, checkpoint: str,
         F.count(F.lit(1)).alias("rows"), F.min("received_at").alias("first_received"))
     writer = (agg.writeStream.outputMode("complete").foreachBatch(_replace_table(result_path))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    writer = _trigger(writer, trigger_once)
     return writer.start()
 
 
@@ -165,7 +176,7 @@ def stream_category_domain(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lag_by_day_query(raw: DataFrame, result_path: str, checkpoint: str,
-                     trigger_once: bool = True) -> StreamingQuery:
+                     trigger_once: bool | str = True) -> StreamingQuery:
     """Quotes per UTC scrape day, late arrivals (> 24 h) and the largest lag in hours.
 
     No watermark: a late quote still updates its day, so nothing is dropped; the
@@ -179,7 +190,7 @@ def lag_by_day_query(raw: DataFrame, result_path: str, checkpoint: str,
     )
     writer = (agg.writeStream.outputMode("complete").foreachBatch(_replace_table(result_path))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    writer = _trigger(writer, trigger_once)
     return writer.start()
 
 
@@ -192,7 +203,7 @@ def stream_quote_lag_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_stream_query(raw: DataFrame, model: FareModel, out_dir: str, checkpoint: str,
-                       trigger_once: bool = True) -> StreamingQuery:
+                       trigger_once: bool | str = True) -> StreamingQuery:
     """Score arriving quotes with a loaded model; each batch replaces its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         good = batch.filter(FT.quarantine_reason().isNull())
@@ -201,7 +212,7 @@ def score_stream_query(raw: DataFrame, model: FareModel, out_dir: str, checkpoin
             _batch_dir(out_dir, batch_id))
 
     writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    writer = _trigger(writer, trigger_once)
     return writer.start()
 
 
@@ -228,7 +239,7 @@ def stream_score_raw_quotes(spark: SparkSession, base: str) -> DataFrame:
 
 def retrain_query(raw: DataFrame, grid: DataFrame, out_dir: str, model_path: str,
                   checkpoint: str, family: str = FOREST, every: int = 1,
-                  trigger_once: bool = True) -> StreamingQuery:
+                  trigger_once: bool | str = True) -> StreamingQuery:
     """Append arriving feature rows, and every ``every`` batches retune on all rows so far.
 
     The winner replaces the saved model at ``model_path``; each retrain is
@@ -259,7 +270,7 @@ def retrain_query(raw: DataFrame, grid: DataFrame, out_dir: str, model_path: str
         ).write.mode("overwrite").parquet(_batch_dir(os.path.join(out_dir, "retrains"), batch_id))
 
     writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    writer = _trigger(writer, trigger_once)
     return writer.start()
 
 
@@ -272,7 +283,7 @@ def retrain_on_new_quotes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drift_stream_query(preds: DataFrame, result_path: str, checkpoint: str,
-                       window: str = "1 hour", trigger_once: bool = True) -> StreamingQuery:
+                       window: str = "1 hour", trigger_once: bool | str = True) -> StreamingQuery:
     """Error metrics per model and event-time window of scored_at, kept in state."""
     agg = preds.groupBy("model", F.window("scored_at", window).alias("w")).agg(
         *M.metric_aggregates())
@@ -283,7 +294,7 @@ def drift_stream_query(preds: DataFrame, result_path: str, checkpoint: str,
 
     writer = (agg.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    writer = _trigger(writer, trigger_once)
     return writer.start()
 
 
