@@ -61,3 +61,15 @@ def test_inferred_csv_round_trip_feeds_the_training_table(spark, sf001, tmp_path
     assert table.count() == src.count()
     assert table.select("row_id", "label").exceptAll(
         src.selectExpr("row_id", "CAST(price AS DOUBLE) AS label")).count() == 0
+
+
+def test_raw_job_laws(spark, sf001):
+    from faresight.plans.raw_quotes import raw_feature_table
+
+    rows = jobs.run_raw_fares(spark, sf001, models=("gradient-boosted-trees",)).collect()
+    _check_laws(rows, ["gradient-boosted-trees"], raw_feature_table(spark, sf001).count())
+
+
+def test_raw_job_fails_naming_an_unreadable_stop_count(spark, data_root):
+    with pytest.raises(Exception, match="unreadable stop count"):
+        jobs.run_raw_fares(spark, os.path.join(data_root, "odd"), models=("gradient-boosted-trees",))
