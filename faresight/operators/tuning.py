@@ -97,6 +97,8 @@ def _evaluate(encoder: FareEncoder, fit_rows: DataFrame, val_rows: DataFrame,
     finally:
         fit_idx.unpersist()
         val_idx.unpersist()
+        # Only the refitted winner's encoder outlives the search.
+        encoder.vocabulary.unpersist()
 
 
 def cross_validate(train: DataFrame, candidates: Sequence[Candidate], fold_col: str = "fold",
