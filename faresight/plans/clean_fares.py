@@ -99,13 +99,16 @@ def category_frequencies(spark: SparkSession, base: str) -> DataFrame:
     return values.unionByName(nulls).select("column_name", "value", "rows", "rank")
 
 
-def approx_distinct_categories(spark: SparkSession, base: str, rsd: float = 0.01,
+def approx_distinct_categories(spark: SparkSession, base: str, rsd: float = 0.0175,
                                exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-null values per categorical column.
 
     One pass of HyperLogLog++ sketches; columns whose estimate is small are then
     counted exactly (a partially aggregated distinct over few values), so small
-    domains are exact and large ones cost a sketch only.
+    domains are exact and large ones cost a sketch only.  The default ``rsd``
+    gives 2**12 registers, a standard error of about 1.6%, so an estimate is
+    within 5% far more than 99% of the time; a smaller ``rsd`` quadruples the
+    sketch per halving and slows the aggregation.
     """
     df = tables.clean_fares(spark, base)
     est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in E.CLEAN_CATEGORICAL]).first()
