@@ -73,3 +73,10 @@ def test_raw_job_laws(spark, sf001):
 def test_raw_job_fails_naming_an_unreadable_stop_count(spark, data_root):
     with pytest.raises(Exception, match="unreadable stop count"):
         jobs.run_raw_fares(spark, os.path.join(data_root, "odd"), models=("gradient-boosted-trees",))
+
+
+def test_raw_keyed_linear_metrics(spark, sf001):
+    rows = jobs.raw_keyed_linear_metrics(spark, sf001).collect()
+    assert len(rows) == 1 and rows[0]["n"] > 0
+    assert rows[0]["r2"] > 0.5
+    assert math.isclose(rows[0]["rmse"], math.sqrt(rows[0]["mse"]))
