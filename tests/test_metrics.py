@@ -42,3 +42,14 @@ def test_quantiles_within_rank_error(spark, sf01):
             f"SELECT count(*), count(*) FILTER (WHERE abs(label - prediction) <= {r['value']}) "
             f"FROM '{path}' WHERE model = '{r['model']}'").fetchone()
         assert abs(below - r["q"] * n) <= 0.001 * n + 1
+
+
+def test_validation_score_r2_option(spark, sf01):
+    from faresight.plans import predictions
+
+    r2 = {r["model"]: (r["value"], r["better_is_lower"], r["metric"])
+          for r in predictions.validation_score(spark, sf01, "r2").collect()}
+    full = {r["model"]: r["r2"] for r in predictions.regression_metrics(spark, sf01).collect()}
+    assert set(r2) == set(full)
+    for model, (value, lower, metric) in r2.items():
+        assert metric == "r2" and lower is False and math.isclose(value, full[model])
