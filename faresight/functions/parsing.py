@@ -28,8 +28,8 @@ INFO_VARIANT = "No info"
 INFO_CANONICAL = "No Info"
 
 JOURNEY_DATE_FORMAT = "d/MM/yyyy"
-_JOURNEY_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{2}/[0-9]{4}$"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_JOURNEY_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{2}/[0-9]{4}\z"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 ON_INVALID_FAIL = "fail"
 ON_INVALID_NULL = "null"
@@ -132,9 +132,10 @@ def duration_is_fatal(c: str | Column) -> Column:
 
 
 def duration_is_zero(c: str | Column) -> Column:
-    """True where the duration reads as (0, 0) because no form applies."""
+    """True where the duration reads as (0, 0): no form applies, or its parts are both 0."""
     c = _col(c)
-    return c.isNull() | (duration_form(c) == "none")
+    return ~duration_is_fatal(c) & (duration_hours(c, ON_INVALID_NULL) == 0) & (
+        duration_minutes(c, ON_INVALID_NULL) == 0)
 
 
 def duration_hours(c: str | Column, on_invalid: str = ON_INVALID_FAIL) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators import encoding as E
-from faresight.session import spread
+from faresight.session import place_by_value
 
 LINEAR = "linear-regression"
 FOREST = "random-forest-trees"
@@ -162,19 +162,39 @@ class FareModel:
         return cls(FareEncoder(tuple(categorical), tuple(numeric), vocab, sizes), fitted)
 
 
-def fit_indexed(encoder: FareEncoder, indexed: DataFrame, estimator) -> FareModel:
-    """Fit the one-hot, assembler and estimator stages on already indexed rows."""
-    fitted = Pipeline(stages=[*encoder.stages(), estimator]).fit(indexed)
-    return FareModel(encoder, fitted)
+@dataclass
+class PreparedRows:
+    """Assembled training rows (features, label) in memory, shared by several fits."""
+
+    encoder: FareEncoder
+    assembly: PipelineModel
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, train: DataFrame, encoder: FareEncoder) -> "PreparedRows":
+        """Encode ``train`` once; the placement of its rows depends on their values alone."""
+        ind = [E.index_col(c) for c in encoder.categorical]
+        indexed = encoder.index(train).select(*encoder.numeric, *ind, "label").persist()
+        placed = place_by_value(indexed)
+        assembly = Pipeline(stages=encoder.stages()).fit(indexed)
+        rows = assembly.transform(placed).select("features", "label").persist()
+        rows.count()
+        indexed.unpersist()
+        return cls(encoder, assembly, rows)
+
+    def fit(self, estimator) -> FareModel:
+        return FareModel(self.encoder, PipelineModel([*self.assembly.stages, estimator.fit(self.rows)]))
+
+    def release(self) -> None:
+        self.rows.unpersist()
 
 
 def fit_fare_model(train: DataFrame, family: str, params: dict | None = None,
                    categorical: Sequence[str] = E.CLEAN_CATEGORICAL,
                    numeric: Sequence[str] = E.CLEAN_NUMERIC, seed: int = 42) -> FareModel:
     """Learn the encoder on ``train`` and fit one model of a family on it."""
-    encoder = FareEncoder.fit(train, categorical, numeric)
-    indexed = spread(encoder.index(train)).persist()
+    prepared = PreparedRows.of(train, FareEncoder.fit(train, categorical, numeric))
     try:
-        return fit_indexed(encoder, indexed, estimator_for(family, params or {}, encoder.width, seed))
+        return prepared.fit(estimator_for(family, params or {}, prepared.encoder.width, seed))
     finally:
-        indexed.unpersist()
+        prepared.release()

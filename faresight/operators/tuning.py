@@ -11,6 +11,7 @@ is refitted on all training rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -19,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.operators import encoding as E
-from faresight.session import spread
 from faresight.operators import metrics as M
 from faresight.operators.models import (
-    LINEAR, FareEncoder, FareModel, estimator_for, fit_fare_model, fit_indexed,
+    BOOSTED, LINEAR, FareEncoder, FareModel, PreparedRows, estimator_for, fit_fare_model,
 )
 
 GRID_PARAMS = ("elastic_net_param", "reg_param", "fit_intercept", "max_depth", "num_trees",
@@ -41,7 +41,7 @@ class SearchResult:
     family: str
     scores: list[tuple[int, float | None, int]]  # (grid_id, validation rmse, validation rows)
     winner: Candidate
-    model: FareModel
+    model: FareModel | None
     n_train: int | None = None
 
 
@@ -79,34 +79,58 @@ def _run(tasks, parallelism: int):
         return list(pool.map(lambda t: t(), tasks))
 
 
+def _boosted_scores(prepared: PreparedRows, val: DataFrame, candidates: Sequence[Candidate],
+                    seed: int) -> list[float | None]:
+    """Validation RMSE of boosted candidates, which differ in their rounds only.
+
+    A model of few rounds is the start of one of more, so the longest is fitted
+    and the error after each candidate's rounds read from it.
+    """
+    estimators = [estimator_for(c.family, c.params, prepared.encoder.width, seed) for c in candidates]
+    longest = max(estimators, key=lambda e: e.getMaxIter())
+    errors = longest.fit(prepared.rows).evaluateEachIteration(val, "squared")
+    return [math.sqrt(errors[e.getMaxIter() - 1]) for e in estimators]
+
+
 def _evaluate(encoder: FareEncoder, fit_rows: DataFrame, val_rows: DataFrame,
               candidates: Sequence[Candidate], seed: int, parallelism: int | None):
+    """(validation RMSE, rows) of each candidate; rows are encoded and assembled once for all."""
     if parallelism is None:
         parallelism = default_parallelism(candidates)
-    fit_idx = spread(encoder.index(fit_rows)).persist()
-    val_idx = encoder.index(val_rows).persist()
+    prepared = PreparedRows.of(fit_rows, encoder)
+    val = prepared.assembly.transform(encoder.index(val_rows)).select("features", "label").persist()
     try:
+        n = val.count()
+        if n and candidates and candidates[0].family == BOOSTED:
+            return [(rmse, n) for rmse in _boosted_scores(prepared, val, candidates, seed)]
+
         def task(c: Candidate):
             def run():
-                model = fit_indexed(encoder, fit_idx, estimator_for(c.family, c.params,
-                                                                    encoder.width, seed))
-                scored = model.fitted.transform(val_idx).select("prediction", "label")
-                return _rmse_and_count(scored)
+                model = estimator_for(c.family, c.params, encoder.width, seed).fit(prepared.rows)
+                return _rmse_and_count(model.transform(val).select("prediction", "label"))
             return run
         return _run([task(c) for c in candidates], parallelism)
     finally:
-        fit_idx.unpersist()
-        val_idx.unpersist()
+        prepared.release()
+        val.unpersist()
         # Only the refitted winner's encoder outlives the search.
         encoder.vocabulary.unpersist()
 
 
+def _result(train: DataFrame, winner: Candidate, scores: list, refit: bool,
+            categorical: Sequence[str], numeric: Sequence[str], seed: int) -> SearchResult:
+    model = fit_fare_model(train, winner.family, winner.params, categorical, numeric, seed) if refit else None
+    return SearchResult(winner.family, scores, winner, model)
+
+
 def cross_validate(train: DataFrame, candidates: Sequence[Candidate], fold_col: str = "fold",
                    categorical: Sequence[str] = E.CLEAN_CATEGORICAL,
                    numeric: Sequence[str] = E.CLEAN_NUMERIC, seed: int = 42,
-                   parallelism: int | None = None) -> SearchResult:
+                   parallelism: int | None = None, refit: bool = True) -> SearchResult:
     """k-fold search: mean validation RMSE over folds per candidate, then refit.
 
+    Without ``refit`` the result has the scores and the winner, but no model.
+
     ``train`` carries an integer ``fold_col``.  Each fold's encoder is learned
     from the other folds only.
     """
@@ -128,14 +152,13 @@ def cross_validate(train: DataFrame, candidates: Sequence[Candidate], fold_col:
         means[c.grid_id] = mean
         scores.append((c.grid_id, mean, sum(v[1] for v in vals)))
     winner = next(c for c in candidates if c.grid_id == _pick(means))
-    model = fit_fare_model(train, winner.family, winner.params, categorical, numeric, seed)
-    return SearchResult(winner.family, scores, winner, model)
+    return _result(train, winner, scores, refit, categorical, numeric, seed)
 
 
 def holdout_validate(train: DataFrame, candidates: Sequence[Candidate], role_col: str = "role",
                      categorical: Sequence[str] = E.CLEAN_CATEGORICAL,
                      numeric: Sequence[str] = E.CLEAN_NUMERIC, seed: int = 42,
-                     parallelism: int | None = None) -> SearchResult:
+                     parallelism: int | None = None, refit: bool = True) -> SearchResult:
     """Hold-out search: fit on role 'fit', score on role 'validation', then refit."""
     fit_rows = train.filter(F.col(role_col) == "fit")
     val_rows = train.filter(F.col(role_col) == "validation")
@@ -143,5 +166,4 @@ def holdout_validate(train: DataFrame, candidates: Sequence[Candidate], role_col
     results = _evaluate(encoder, fit_rows, val_rows, candidates, seed, parallelism)
     scores = [(c.grid_id, r[0], r[1]) for c, r in zip(candidates, results)]
     winner = next(c for c in candidates if c.grid_id == _pick({g: s for g, s, _ in scores}))
-    model = fit_fare_model(train, winner.family, winner.params, categorical, numeric, seed)
-    return SearchResult(winner.family, scores, winner, model)
+    return _result(train, winner, scores, refit, categorical, numeric, seed)

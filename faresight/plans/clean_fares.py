@@ -99,27 +99,17 @@ def category_frequencies(spark: SparkSession, base: str) -> DataFrame:
     return values.unionByName(nulls).select("column_name", "value", "rows", "rank")
 
 
-def approx_distinct_categories(spark: SparkSession, base: str, rsd: float = 0.0175,
-                               exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct non-null values per categorical column.
-
-    One pass of HyperLogLog++ sketches; columns whose estimate is small are then
-    counted exactly (a partially aggregated distinct over few values), so small
-    domains are exact and large ones cost a sketch only.  The default ``rsd``
-    gives 2**12 registers, a standard error of about 1.6%, so an estimate is
-    within 5% far more than 99% of the time; a smaller ``rsd`` quadruples the
-    sketch per halving and slows the aggregation.
+def approx_distinct_categories(spark: SparkSession, base: str, log_size: int = 12) -> DataFrame:
+    """Estimated distinct non-null values per categorical column, in one pass.
+
+    A theta sketch keeps the 2**log_size smallest hashes of each column: it is
+    exact up to that many values and has a standard error of about 1.6% beyond.
     """
     df = tables.clean_fares(spark, base)
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in E.CLEAN_CATEGORICAL]).first()
-    small = [c for c in E.CLEAN_CATEGORICAL if est[c] <= exact_below]
-    exact = {}
-    if small:
-        exact_df = E.unpivot_values(df.select(*small), small).filter(F.col("value").isNotNull())
-        exact = {r["column_name"]: r["n"] for r in
-                 exact_df.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(c, int(exact.get(c, 0) if c in small else est[c])) for c in E.CLEAN_CATEGORICAL]
-    return spark.createDataFrame(rows, "column_name string, distinct_estimate bigint")
+    counts = [F.struct(F.lit(c).alias("column_name"),
+                       F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(c, log_size)), F.lit(0)).cast(
+                           "bigint").alias("distinct_estimate")) for c in E.CLEAN_CATEGORICAL]
+    return df.agg(F.array(*counts).alias("counts")).selectExpr("inline(counts)")
 
 
 def category_vocabulary(spark: SparkSession, base: str) -> DataFrame:

@@ -67,19 +67,19 @@ def _train_with_folds(spark: SparkSession, base: str) -> tuple[DataFrame, DataFr
 
 
 def search(spark: SparkSession, base: str, family: str, parallelism: int | None = None,
-           seed: int = 42) -> tuple[T.SearchResult, DataFrame]:
+           seed: int = 42, refit: bool = True) -> tuple[T.SearchResult, DataFrame]:
     """Run one family's search on the keyed training rows; returns it and the test rows."""
     train, test = _train_with_folds(spark, base)
     cands = T.grid_candidates(tables.tuning_grid(spark, base), family)
     if family == LINEAR:
-        result = T.cross_validate(train, cands, "fold", seed=seed, parallelism=parallelism)
+        result = T.cross_validate(train, cands, "fold", seed=seed, parallelism=parallelism, refit=refit)
     else:
         ratio = 0.8 if family == FOREST else 0.7
         grid_ratio = tables.tuning_grid(spark, base).filter(F.col("model") == family).agg(
             F.max("train_ratio")).first()[0]
         ratio = float(grid_ratio) if grid_ratio is not None else ratio
         train = train.withColumn("role", S.holdout_role(F.col("_bucket"), 80, ratio))
-        result = T.holdout_validate(train, cands, "role", seed=seed, parallelism=parallelism)
+        result = T.holdout_validate(train, cands, "role", seed=seed, parallelism=parallelism, refit=refit)
     return result, test
 
 
@@ -109,7 +109,7 @@ def candidate_validation_scores(spark: SparkSession, base: str) -> DataFrame:
     """Validation RMSE and rows of every candidate of the three searches, winners marked."""
     rows = []
     for family in FAMILIES:
-        result, _ = search(spark, base, family)
+        result, _ = search(spark, base, family, refit=False)
         for grid_id, rmse, n in result.scores:
             rows.append((grid_id, family, rmse, n, grid_id == result.winner.grid_id))
     return spark.createDataFrame(

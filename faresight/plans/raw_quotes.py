@@ -64,8 +64,8 @@ def arrival_clock_parts(spark: SparkSession, base: str) -> DataFrame:
     return raw.select("quote_id", *[c.alias(n) for n, c in features.arrival_parts().items()])
 
 
-def duration_parts(spark: SparkSession, base: str, on_invalid: str = P.ON_INVALID_FAIL) -> DataFrame:
-    """Hours and minutes of every quote's duration; unreadable h/m forms fail by default."""
+def duration_parts(spark: SparkSession, base: str, on_invalid: str = P.ON_INVALID_NULL) -> DataFrame:
+    """Hours and minutes of every quote's duration; unreadable h/m forms are null, or fail on request."""
     raw = tables.raw_quotes(spark, base)
     return raw.select(
         "quote_id", *[c.alias(n) for n, c in features.duration_parts(on_invalid).items()]
@@ -209,7 +209,8 @@ c AS (
     count(*) FILTER (WHERE {_clock_sql('Dep_Time', 1)} IS NULL OR {_clock_sql('Dep_Time', 2)} IS NULL) AS bad_dep_time,
     count(*) FILTER (WHERE {_clock_sql("split_part(Arrival_Time, ' ', 1)", 1)} IS NULL
                         OR {_clock_sql("split_part(Arrival_Time, ' ', 1)", 2)} IS NULL) AS bad_arrival_time,
-    count(*) FILTER (WHERE Duration IS NULL OR form = 'none') AS zero_duration,
+    count(*) FILTER (WHERE NOT fatal_duration AND (CASE WHEN form IN ('hm', 'h') THEN hh ELSE 0 END) = 0
+                       AND (CASE WHEN form IN ('hm', 'm') THEN mm ELSE 0 END) = 0) AS zero_duration,
     count(*) FILTER (WHERE fatal_duration) AS fatal_duration,
     count(*) FILTER (WHERE NOT stops_ok) AS fatal_stops,
     count(*) FILTER (WHERE Route IS NOT NULL AND (fatal_duration OR NOT stops_ok)) AS fatal_kept,

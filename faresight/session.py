@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Folders made for local sessions that had no shared folder, by application id.
@@ -60,17 +61,23 @@ def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     return df.checkpoint(eager=eager)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Make sure an iterative fit has at least one partition per core.
+# Rows of one partition of a model fit, and the fewest partitions, so that a small
+# table still keeps several cores busy.
+FIT_ROWS = 50_000
+FIT_PARTITIONS = 16
 
-    Small inputs (one Parquet file) arrive as a single partition and would run
-    every pass of a model fit as one task.  Inputs that already have enough
-    partitions are returned unchanged, so large tables pay no extra shuffle.
+
+def place_by_value(df: DataFrame) -> DataFrame:
+    """Deal the rows of a persisted table out for an iterative fit.
+
+    The number of partitions follows the row count, and a row's partition and
+    place in it follow its values.  Seeded draws of a fit are made per partition,
+    so equal rows then give equal models on any cluster and however the input was
+    split.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    parts = max(FIT_PARTITIONS, -(-df.count() // FIT_ROWS))
+    key = F.xxhash64(*df.columns)
+    return df.repartition(parts, key).sortWithinPartitions(key, *df.columns)
 
 
 def hadoop_path(spark: SparkSession, path: str):

@@ -28,7 +28,7 @@ from faresight.operators.models import FOREST, FareModel, fit_fare_model
 from faresight.operators import tuning as T
 from faresight.plans import predictions as PRED
 from faresight.plans import raw_quotes as RAW
-from faresight.session import fresh_dir, materialize
+from faresight.session import fresh_dir, materialize, path_exists
 from faresight.sources import tables
 from faresight.streaming.sources import prediction_stream, raw_quote_stream
 
@@ -58,10 +58,10 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(root).select(*[f.split()[0] for f in schema.split(", ")])
-    except Exception:
+    """All batches written under ``root``; no rows if no batch was written yet."""
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(root).select(*[f.split()[0] for f in schema.split(", ")])
 
 
 FEATURE_SCHEMA = (

@@ -78,25 +78,25 @@ def test_strict_price(spark, text, expected):
 
 
 def test_feature_table_from_sample_rows(spark):
-    # Three quotes in the shape of a scraped file, plus one broken record (made up for the test).
+    # Three quotes and one broken record, all made up for the test.
     rows = [
-        (1, "IndiGo", "24/03/2019", "Banglore", "New Delhi", "BLR → DEL", "22:20", "01:10 22 Mar",
-         "2h 50m", "non-stop", "No info", "3897"),
-        (2, "Air India", "1/05/2019", "Kolkata", "Banglore", "CCU → IXR → BBI → BLR", "05:50", "13:15",
-         "7h 25m", "2 stops", "No info", "7662"),
-        (3, "Jet Airways", "9/06/2019", "Delhi", "Cochin", "DEL → LKO → BOM → COK", "09:25",
-         "04:25 10 Jun", "19h", "2 stops", "No info", "13882"),
-        (4, "Air India", "6/05/2019", "Delhi", "Cochin", None, "09:45", "09:25 07 May", "23h 40m",
-         None, "No info", "7480"),
+        (1, "Larkwing", "17/04/2019", "Tarnholm", "Ostrava Bay", "TRN → OSB", "23:15", "00:45 18 Apr",
+         "1h 30m", "non-stop", "No info", "2150"),
+        (2, "Fenair", "2/06/2019", "Quillport", "Tarnholm", "QLP → MIR → SOL → TRN", "11:10", "20:35",
+         "9h 25m", "2 stops", "Window seat", "6405"),
+        (3, "Larkwing", "30/05/2019", "Ostrava Bay", "Mirefield", "OSB → QLP → MIR", "08:05",
+         "02:05 31 May", "18h", "1 stop", "No info", "9120"),
+        (4, "Fenair", "8/05/2019", "Mirefield", "Quillport", None, "14:20", "16:00", "1h 40m",
+         None, "No info", "1800"),
     ]
     schema = ("quote_id long, Airline string, Date_of_Journey string, Source string, Destination string, "
               "Route string, Dep_Time string, Arrival_Time string, Duration string, Total_Stops string, "
               "Additional_Info string, Price string")
     out = features.build_feature_table(spark.createDataFrame(rows, schema)).orderBy("quote_id").collect()
     assert [tuple(r)[1:] for r in out] == [
-        ("IndiGo", "Banglore", "New Delhi", 0, "No Info", 24, 3, 22, 20, 1, 10, 2, 50, 3897.0),
-        ("Air India", "Kolkata", "Banglore", 2, "No Info", 1, 5, 5, 50, 13, 15, 7, 25, 7662.0),
-        ("Jet Airways", "Delhi", "Cochin", 2, "No Info", 9, 6, 9, 25, 4, 25, 19, 0, 13882.0),
+        ("Larkwing", "Tarnholm", "Ostrava Bay", 0, "No Info", 17, 4, 23, 15, 0, 45, 1, 30, 2150.0),
+        ("Fenair", "Quillport", "Tarnholm", 2, "Window seat", 2, 6, 11, 10, 20, 35, 9, 25, 6405.0),
+        ("Larkwing", "Ostrava Bay", "Mirefield", 1, "No Info", 30, 5, 8, 5, 2, 5, 18, 0, 9120.0),
     ]
 
 

@@ -37,3 +37,14 @@ def test_holdout_winner(spark, sf001):
     result = T.holdout_validate(train, cands, "role")
     scores = {g: s for g, s, _ in result.scores}
     assert result.winner.grid_id == min(scores, key=lambda g: (scores[g], g))
+
+
+def test_equal_rows_give_equal_forests(spark, sf001):
+    from faresight.operators.models import FOREST, fit_fare_model
+
+    train = _train(spark, sf001).drop("fold", "role")
+    scored = []
+    for parts in (4, 8):
+        model = fit_fare_model(train.repartition(parts), FOREST, {"num_trees": 3, "max_depth": 4})
+        scored.append(sorted(tuple(r) for r in model.score(train, keep=("row_id",)).collect()))
+    assert scored[0] == scored[1]
