@@ -45,7 +45,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.kept: dict[str, bytes] = {}
-        joined, apart = self._ids(["it's a test,  Of\n<b>2 words"])[0], self._ids(["it's", "a", "test,", "Of", "<b>2", "words"])
+        joined, apart = self._ids(["it's a test,  OF\n<b>2 words"])[0], self._ids(["it's", "a", "test,", "of", "<b>2", "words"])
         self.by_word = joined == b"".join(apart)
         ends = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
         self.last = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
@@ -90,6 +90,8 @@ class WordEncoder:
             return self._ids(texts)
         words, ends = [], []
         for t in texts:
+            if t.isascii() and "<|" not in t:
+                t = t.lower()  # fewer different words; special tokens keep their case
             words += [w for line in t.split("\n") for w in line.split(" ") if w]
             ends.append(len(words))
         ids = list(map(self.kept.get, words))
