@@ -10,6 +10,8 @@ Saved together they form one loadable "encoder plus model" folder.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.operators import encoding as E
-from faresight.session import place_by_value
+from faresight.session import hadoop_path, place_by_value
 
 LINEAR = "linear-regression"
 FOREST = "random-forest-trees"
 BOOSTED = "gradient-boosted-trees"
 FAMILIES = (LINEAR, FOREST, BOOSTED)
 
+VERSION = "version-"  # folders of saved models; the greatest name is the current one
+
 # Largest feature count for which the least-squares fit solves the normal
 # equations in one distributed pass (Spark ML's own limit); wider vectors use
 # the iterative solver.
@@ -145,12 +149,29 @@ class FareModel:
                           F.col("label").cast("double").alias("label"))
 
     def save(self, path: str) -> None:
-        """Write the vocabulary and the pipeline under ``path``, replacing them."""
-        self.encoder.vocabulary.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
-        self.fitted.write().overwrite().save(os.path.join(path, "model"))
+        """Write vocabulary and pipeline together as the new current version under ``path``.
+
+        The version appears by one rename once it is whole.  Earlier versions stay,
+        so jobs that loaded one of them go on unharmed.
+        """
+        spark = self.encoder.vocabulary.sparkSession
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        draft = os.path.join(path, f"_draft-{name}")
+        self.encoder.vocabulary.write.parquet(os.path.join(draft, "vocabulary"))
+        self.fitted.write().save(os.path.join(draft, "model"))
+        source, fs = hadoop_path(spark, draft)
+        target, _ = hadoop_path(spark, os.path.join(path, VERSION + name))
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FareModel":
+        """The current version of the model saved under ``path``."""
+        root, fs = hadoop_path(spark, path)
+        versions = [n for n in (s.getPath().getName() for s in fs.listStatus(root)) if n.startswith(VERSION)]
+        if not versions:
+            raise FileNotFoundError(f"no saved model under {path}")
+        path = os.path.join(path, max(versions))
         vocab = spark.read.parquet(os.path.join(path, "vocabulary"))
         fitted = PipelineModel.load(os.path.join(path, "model"))
         ohe = next(s for s in fitted.stages if isinstance(s, OneHotEncoderModel))

@@ -69,7 +69,12 @@ def holdout_role(bucket: Column, train_percent: int = 80, train_ratio: float = 0
 
 def sample_preview(df: DataFrame, fraction: float, n: int = 2,
                    seed: int | None = None) -> DataFrame:
-    """Up to ``n`` rows of a Bernoulli sample at ``fraction``; exactly min(n, sampled)."""
+    """Up to ``n`` rows of a Bernoulli sample at ``fraction``; exactly min(n, sampled).
+
+    With a seed, the rows are those of the sample with the smallest seeded hash,
+    whichever task finishes first.
+    """
     if fraction <= 0:
         return df.limit(0)
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed).limit(n)
+    sampled = df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return (sampled if seed is None else sampled.orderBy(F.xxhash64(F.lit(seed), *df.columns))).limit(n)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresight.operators import metrics as M
-from faresight.session import fresh_dir
+from faresight.operators.splitting import keyed_bucket
+from faresight.session import fresh_dir, materialize
 from faresight.sources import tables
 from faresight.sources.sinks import read_prediction_folders, write_prediction_folders as write_folders
 
@@ -95,15 +98,31 @@ def worst_predictions_top_k(spark: SparkSession, base: str, k: int = 20) -> Data
         "abs_error", F.abs(F.col("label") - F.col("prediction"))
     )
     top = _top_per_model(preds, [F.col("abs_error").desc_nulls_last(), F.col("row_id").asc()], k)
+    top = materialize(top)  # k rows per model
     fares = tables.clean_fares(spark, base).select("row_id", "flight", "class")
-    # The top-k side is tiny; adaptive execution turns this into a broadcast
-    # join once it has measured it.
+    # The fares are cut down to those of the top rows where they are read.
+    fares = fares.join(F.broadcast(top.select("row_id").distinct()), "row_id", "left_semi")
     return top.join(fares, "row_id", "left").select(
         "model", F.col("_rn").cast("int").alias("rank"), "row_id", "flight", "class",
         "prediction", "label", "abs_error",
     )
 
 
+def metrics_by_training_twin(spark: SparkSession, base: str, train_percent: int = 80) -> DataFrame:
+    """Metrics per model, apart for fares with and without an identical fare among the training rows.
+
+    A twin agrees in every column but row_id, price included, so its answer was
+    seen in training.  Scored rows whose fare is unknown have none.
+    """
+    fares = tables.clean_fares(spark, base)
+    content = [c for c in fares.columns if c != "row_id"]
+    seen = fares.filter(keyed_bucket("row_id") < train_percent).select(content).distinct().alias("t")
+    same = reduce(and_, [F.col(f"f.{c}").eqNullSafe(F.col(f"t.{c}")) for c in content])
+    twins = fares.alias("f").join(seen, same, "left_semi").select("row_id").distinct()
+    scored = tables.predictions(spark, base).join(twins.withColumn("has_twin", F.lit(True)), "row_id", "left")
+    return M.regression_metrics(scored.withColumn("has_twin", F.coalesce("has_twin", F.lit(False))), ("model", "has_twin"))
+
+
 def write_prediction_folders(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write each model's rows as headed CSV under <out_dir>/<model>; return them read back."""
     root = out_dir or fresh_dir(spark, "prediction-folders")
@@ -163,9 +182,19 @@ WITH t AS (
   FROM (SELECT *, abs(label - prediction) AS abs_error FROM fare_predictions))
 SELECT model, CAST(rk AS INTEGER) AS rank, t.row_id, c.flight, c.class, prediction, label, abs_error
 FROM t LEFT JOIN fare_quotes_clean c ON t.row_id = c.row_id WHERE rk <= 20"""
+METRICS_BY_TRAINING_TWIN_SQL = _metrics_sql("""(
+  SELECT p.*, coalesce(f.twin, FALSE) AS has_twin
+  FROM fare_predictions p LEFT JOIN (
+    SELECT row_id, bool_or(twin) AS twin FROM (
+      SELECT row_id, bool_or(((row_id % 1000003) * (row_id % 1000003) * 43 + (row_id % 1000003) * 611953 + 42)
+                             % 1000033 % 100 < 80)
+               OVER (PARTITION BY airline, flight, source_city, departure_time, stops, arrival_time,
+                                  destination_city, class, duration, days_left, price) AS twin
+      FROM fare_quotes_clean) GROUP BY row_id) f ON p.row_id = f.row_id)""", "model, has_twin")
 WRITE_PREDICTION_FOLDERS_SQL = "SELECT model, row_id, prediction, label FROM fare_predictions"
 
 ORACLE_SQL = {
+    "metrics_by_training_twin": METRICS_BY_TRAINING_TWIN_SQL,
     "regression_metrics": REGRESSION_METRICS_SQL,
     "validation_score": VALIDATION_SCORE_SQL,
     "compare_models": COMPARE_MODELS_SQL,

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faresight.functions import parsing as P
 from faresight.operators import cleaning, features
@@ -33,6 +34,24 @@ def drop_missing_route(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.drop_missing(tables.raw_quotes(spark, base), "Route")
 
 
+#: What the traveller was quoted; the id and the delivery time are not part of it.
+QUOTE_CONTENT = ("Airline", "Date_of_Journey", "Source", "Destination", "Route", "Dep_Time", "Arrival_Time",
+                 "Duration", "Total_Stops", "Additional_Info", "Price", "scraped_at")
+
+
+def unique_raw_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Each quote once, as first delivered, with the number of its deliveries.
+
+    Two rows are the same quote if all of QUOTE_CONTENT agrees, nulls included.
+    Copies are combined in every task before the shuffle, so a record that is
+    redelivered without end costs one row per task.
+    """
+    raw = tables.raw_quotes(spark, base)
+    first = F.min(F.struct(F.col("received_at").isNull(), "received_at", F.col("quote_id").isNull(), "quote_id"))
+    quotes = raw.groupBy(*QUOTE_CONTENT).agg(first.alias("first"), F.count(F.lit(1)).alias("deliveries"))
+    return quotes.select("first.quote_id", *QUOTE_CONTENT, "first.received_at", "deliveries")
+
+
 def raw_price_label(spark: SparkSession, base: str) -> DataFrame:
     """quote_id and the price as a double label (null when not a 32-bit integer)."""
     raw = tables.raw_quotes(spark, base)
@@ -233,7 +252,15 @@ WITH {_DURATION_CTE.strip()}
 SELECT {_RAW_COLUMNS},
   CASE WHEN Route IS NULL THEN 'null_route' WHEN NOT stops_ok THEN 'bad_stops' ELSE 'bad_duration' END AS reason
 FROM dd WHERE Route IS NULL OR NOT stops_ok OR fatal_duration"""
+_CONTENT_SQL = ", ".join(QUOTE_CONTENT)
+UNIQUE_RAW_QUOTES_SQL = f"""
+SELECT quote_id, {_CONTENT_SQL}, received_at, deliveries FROM (
+  SELECT *, count(*) OVER (PARTITION BY {_CONTENT_SQL}) AS deliveries,
+         row_number() OVER (PARTITION BY {_CONTENT_SQL} ORDER BY received_at NULLS LAST, quote_id NULLS LAST) AS place
+  FROM fare_quotes_raw)
+WHERE place = 1"""
 ORACLE_SQL = {
+    "unique_raw_quotes": UNIQUE_RAW_QUOTES_SQL,
     "read_raw_fares_typed": READ_RAW_FARES_TYPED_SQL,
     "rows_missing_route": ROWS_MISSING_ROUTE_SQL,
     "drop_missing_route": DROP_MISSING_ROUTE_SQL,

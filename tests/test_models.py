@@ -22,6 +22,24 @@ def test_saved_model_scores_the_same(spark, parts, tmp_path):
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
 
 
+def test_loaded_model_survives_a_new_save(spark, parts, tmp_path):
+    train, test = parts
+    path = str(tmp_path / "replaced")
+    fit_fare_model(train, LINEAR, {}).save(path)
+    running = FareModel.load(spark, path)
+    before = running.score(test, keep=("row_id",)).collect()
+    newer = fit_fare_model(train.filter("days_left > 10"), LINEAR, {})
+    newer.save(path)
+    assert sorted(running.score(test, keep=("row_id",)).collect()) == sorted(before)
+    now = FareModel.load(spark, path).score(test, keep=("row_id",))
+    assert sorted(now.collect()) == sorted(newer.score(test, keep=("row_id",)).collect())
+
+
+def test_missing_saved_model_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        FareModel.load(spark, str(tmp_path))
+
+
 def test_forest_predictions_within_label_range(spark, parts):
     train, test = parts
     scored = fit_fare_model(train, FOREST, {"num_trees": 5, "max_depth": 5}).score(test)

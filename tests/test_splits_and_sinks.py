@@ -35,6 +35,13 @@ def test_sample_preview_rows_come_from_their_part(spark, sf01):
         assert (b < 80) == (r["part"] == "train")
 
 
+def test_seeded_preview_repeats(spark):
+    df = spark.range(0, 10_000, numPartitions=16)
+    first = S.sample_preview(df, 0.01, 5, seed=3).collect()
+    assert len(first) == 5
+    assert all(S.sample_preview(df, 0.01, 5, seed=3).collect() == first for _ in range(3))
+
+
 def test_prediction_folders_round_trip_and_refuse_overwrite(spark, sf01, tmp_path):
     out = str(tmp_path / "preds")
     back = predictions.write_prediction_folders(spark, sf01, out)
