@@ -44,7 +44,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.kept: dict[str, bytes] = {}
+        self.kept: dict[str, bytes] = {"": b""}
         joined, apart = self._ids(["it's a test,  OF\n<b>2 words"])[0], self._ids(["it's", "a", "test,", "of", "<b>2", "words"])
         self.by_word = joined == b"".join(apart)
         ends = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
@@ -62,14 +62,18 @@ class WordEncoder:
         vocabulary.  Many units are encoded as one text, in which the last token
         of each one shows where it ends; other words are encoded one by one.
         """
-        kept, parts, rest = self.kept, {}, []
+        kept, parts, units, rest = self.kept, {}, set(), []
         for w in words:
             core = w.rstrip(MARKS)
             if not core or (core if core.isascii() else unicodedata.normalize("NFC", core).lower()).isalpha():
-                parts[w] = (core, w[len(core):])
+                if core == w:
+                    units.add(w)
+                else:
+                    parts[w] = (core, w[len(core):])
             else:
                 rest.append(w)
-        units = list({p for pair in parts.values() for p in pair if p} - kept.keys())
+        units.update(*parts.values())
+        units = list(units - kept.keys())
         for i in range(0, len(units), 10_000):
             block = units[i:i + 10_000]
             ids = np.frombuffer(self._ids([" ".join(block)])[0], np.uint32)
@@ -79,7 +83,6 @@ class WordEncoder:
                 kept.update(zip(block, (data[a:b] for a, b in zip([0, *cuts], cuts))))
             else:
                 kept.update(zip(block, self._ids(block)))
-        kept[""] = b""
         for w, (core, marks) in parts.items():
             kept[w] = kept[core] + kept[marks]
         kept.update(zip(rest, self._ids(rest)))
@@ -92,13 +95,13 @@ class WordEncoder:
         for t in texts:
             if t.isascii() and "<|" not in t:
                 t = t.lower()  # fewer different words; special tokens keep their case
-            words += [w for line in t.split("\n") for w in line.split(" ") if w]
+            words += t.replace("\n", " ").split(" ")  # an empty word has no ids
             ends.append(len(words))
         ids = list(map(self.kept.get, words))
         fresh = [i for i, found in enumerate(ids) if found is None]
         if fresh:
             if len(self.kept) > CACHE_ENTRIES:
-                self.kept = {}
+                self.kept = {"": b""}
             self._learn({words[i] for i in fresh})
             for i in fresh:
                 ids[i] = self.kept[words[i]]
