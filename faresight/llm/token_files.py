@@ -16,12 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 600_000
+BLOCK_BYTES = 4 << 20
 MARKS = ".,!?;:*%&$#|()"
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
@@ -33,8 +35,8 @@ FILE_SCHEMA = "part int, doc_id bigint, offset bigint, n_tokens bigint, tokens a
 class WordEncoder:
     """Ids of whole texts by a vocabulary that drops white space and encodes words apart.
 
-    A word between spaces or newlines always has the same ids, so each one is
-    encoded once and kept, up to ``CACHE_ENTRIES`` words.
+    Arrow finds the different words of a block of texts.  Each word, without a
+    single mark after it, is encoded once and kept, up to ``CACHE_ENTRIES`` words.
     """
 
     def __init__(self, vocabulary: str):
@@ -44,9 +46,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.kept: dict[str, bytes] = {"": b""}
-        joined, apart = self._ids(["it's a test,  OF\n<b>2 words"])[0], self._ids(["it's", "a", "test,", "of", "<b>2", "words"])
-        self.by_word = joined == b"".join(apart)
+        self.kept: dict[str, bytes] = {}
+        pieces = ["it's", "a", "test", ",", "of", "<b>", "2", "words", "."]
+        self.by_word = self._ids(["it's a test,  OF\n<b>2 words."])[0] == b"".join(self._ids(pieces))
         ends = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
         self.last = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.last[ends] = True
@@ -55,73 +57,74 @@ class WordEncoder:
         return [np.array(e.ids, np.uint32).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Encode new words.
 
-        A run of letters and the marks after it are units of their own to the
-        vocabulary.  Many units are encoded as one text, in which the last token
-        of each one shows where it ends; other words are encoded one by one.
+        A run of letters is one unit to the vocabulary, so many of them are encoded
+        as one text, in which the last token of each shows where it ends.  Other
+        words are encoded one by one.
         """
-        kept, parts, units, rest = self.kept, {}, set(), []
+        runs, rest = [], []
         for w in words:
-            core = w.rstrip(MARKS)
-            if not core or (core if core.isascii() else unicodedata.normalize("NFC", core).lower()).isalpha():
-                if core == w:
-                    units.add(w)
-                else:
-                    parts[w] = (core, w[len(core):])
-            else:
-                rest.append(w)
-        units.update(*parts.values())
-        units = list(units - kept.keys())
-        for i in range(0, len(units), 10_000):
-            block = units[i:i + 10_000]
+            letters = w if w.isascii() else unicodedata.normalize("NFC", w).lower()
+            (runs if letters.isalpha() else rest).append(w)
+        for i in range(0, len(runs), 10_000):
+            block = runs[i:i + 10_000]
             ids = np.frombuffer(self._ids([" ".join(block)])[0], np.uint32)
             cuts = np.flatnonzero(self.last[ids]) + 1
             if len(cuts) == len(block):
                 data, cuts = ids.tobytes(), (4 * cuts).tolist()
-                kept.update(zip(block, (data[a:b] for a, b in zip([0, *cuts], cuts))))
+                self.kept.update(zip(block, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
             else:
-                kept.update(zip(block, self._ids(block)))
-        for w, (core, marks) in parts.items():
-            kept[w] = kept[core] + kept[marks]
-        kept.update(zip(rest, self._ids(rest)))
+                rest += block
+        self.kept.update(zip(rest, self._ids(rest)))
+
+    def _lookup(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
+        found = words.dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.kept) > CACHE_ENTRIES:
+            self.kept = {}
+        fresh = [w for w in words if w not in self.kept]
+        if fresh:
+            self._learn(fresh)
+        return pa.array(list(map(self.kept.__getitem__, words)), pa.binary()).take(found.indices)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+    def encode(self, texts: pa.Array, end: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, ``end`` after each one, and the position after each text."""
         if not self.by_word:
-            return self._ids(texts)
-        words, ends = [], []
-        for t in texts:
-            if t.isascii() and "<|" not in t:
-                t = t.lower()  # fewer different words; special tokens keep their case
-            words += t.replace("\n", " ").split(" ")  # an empty word has no ids
-            ends.append(len(words))
-        ids = list(map(self.kept.get, words))
-        fresh = [i for i, found in enumerate(ids) if found is None]
-        if fresh:
-            if len(self.kept) > CACHE_ENTRIES:
-                self.kept = {"": b""}
-            self._learn({words[i] for i in fresh})
-            for i in fresh:
-                ids[i] = self.kept[words[i]]
-        return [b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
+            ids = [i + end for i in self._ids(texts.to_pylist())]
+            return np.frombuffer(b"".join(ids), np.int32), np.cumsum([len(i) // 4 for i in ids], dtype=np.int64)
+        split = pc.ascii_split_whitespace(texts)  # an empty word has no ids
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary
+        plain = pc.and_not(pc.string_is_ascii(distinct), pc.match_substring(distinct, "<|"))
+        distinct = pc.if_else(plain, pc.ascii_lower(distinct), distinct)  # special tokens keep their case
+        core = pc.ascii_rtrim(distinct, MARKS)
+        one_mark = pc.equal(pc.subtract(pc.binary_length(distinct), pc.binary_length(core)), 1)
+        apart = pc.and_(one_mark, pc.utf8_is_alnum(pc.utf8_slice_codeunits(core, -1)))
+        core = pc.if_else(apart, core, distinct)
+        marks = pc.if_else(apart, pc.utf8_slice_codeunits(distinct, -1), "")
+        ids = pc.binary_join_element_wise(self._lookup(core), self._lookup(marks), b"")
+        ends = np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)
+        order = np.insert(words.indices.to_numpy(), ends, len(distinct))
+        joined = pa.concat_arrays([ids, pa.array([end], pa.binary())]).take(pa.array(order))
+        _, offsets, data = joined.buffers()
+        stops = np.frombuffer(offsets, np.int32)[ends + np.arange(1, len(ends) + 1)] // 4
+        return np.frombuffer(data, np.int32, int(stops[-1])), stops.astype(np.int64)
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
-def _blocks(texts: list[str], limit: int = 4 << 20) -> Iterator[list[str]]:
-    """Consecutive texts of about ``limit`` characters together, one at least."""
-    block, size = [], 0
-    for t in texts:
-        if block and size + len(t) > limit:
-            yield block
-            block, size = [], 0
-        block.append(t)
-        size += len(t)
-    if block:
-        yield block
+def _blocks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive texts of about ``BLOCK_BYTES`` together, one at least."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    first, before = 0, 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+        yield texts[first:last]
+        first, before = last, int(ends[last - 1])
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
@@ -141,19 +144,19 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
         part, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
             first = 0
-            for texts in _blocks([t or "" for t in batch.column(1).to_pylist()]):
-                ids = [e + end for e in encoder.encode(texts)]
-                sizes = np.array([len(i) // 4 for i in ids], np.int64)
-                ends = np.cumsum(sizes)
-                values = np.frombuffer(b"".join(ids), np.int32)
+            for texts in _blocks(batch.column(1)):
+                values, ends = encoder.encode(texts, end)
+                sizes = np.diff(ends, prepend=0)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(ids), part, np.int32)),
-                    batch.column(0).slice(first, len(ids)),
+                    pa.array(np.full(len(texts), part, np.int32)),
+                    batch.column(0).slice(first, len(texts)),
                     pa.array(offset + ends - sizes), pa.array(sizes),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values)),
                 ], ["part", "doc_id", "offset", "n_tokens", "tokens"])
                 offset += int(ends[-1])
-                first += len(ids)
+                first += len(texts)
+        encoder.kept = {}  # the process lives on and serves other stages
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
