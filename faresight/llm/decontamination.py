@@ -1,8 +1,10 @@
-"""Benchmark passages in training texts: rare n-gram seeds, then local alignment.
+"""Benchmark passages in training texts: n-gram seeds, then local alignment.
 
-Words count without case and punctuation.  A text that shares a rare run of three
+Words count without case and punctuation.  A text that shares any run of three
 words with a test item is aligned with it around that place (Smith-Waterman), so
 copies with changed, missing or added words score nearly as high as exact ones.
+Runs that many texts share count too: they may be all that is left of an item
+that was copied often.  Places with too few of the item's words are not aligned.
 """
 
 from __future__ import annotations
@@ -36,9 +38,7 @@ class Items:
             at, seed = windows(doc, word, SEED)
             seeds.append((seed, doc[at] + t.first, at - cuts[doc[at]]))
         seed, item, place = (np.concatenate(c) for c in zip(*seeds)) if seeds else [np.zeros(0, np.int64)] * 3
-        self._set(seed.astype(np.uint64), item, place)
-
-    def _set(self, seed: np.ndarray, item: np.ndarray, place: np.ndarray) -> None:
+        seed = seed.astype(np.uint64)
         order = np.argsort(seed, kind="stable")
         self.seed, self.item, self.place = seed[order], item[order], place[order]
         self.maybe = np.zeros(1 << 20, bool)
@@ -52,19 +52,6 @@ class Items:
         at = np.repeat(near, n)
         return at, np.repeat(first, n) + np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep each item's seeds that are about as rare as its rarest quarter.
-
-        The measure is relative, so an item that leaked into many texts keeps its
-        seeds, and every item of at least three words has some.
-        """
-        n = np.array([counts.get(s, 0) for s in self.seed.view(np.int64).tolist()], float)
-        limit = np.zeros(len(self.ids))
-        for i, c in zip(*_groups(self.item, n)):
-            limit[i] = 4 * np.quantile(c, 0.25) + 16
-        rare = n <= limit[self.item]
-        self._set(self.seed[rare], self.item[rare], self.place[rare])
-
 
 def _groups(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     if not len(keys):
@@ -119,24 +106,6 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
         yield Items(ids, texts)
 
 
-def _seed_counts(docs: DataFrame, items: Items) -> dict[int, int]:
-    """In how many texts each seed of a block occurs."""
-
-    @F.arrow_udf(T.ArrayType(T.LongType()))
-    def seeds(texts: pa.Array) -> pa.Array:
-        out = []
-        for t in slices(texts):
-            doc, word = plain_words(t)
-            at, seed = windows(doc, word, SEED)
-            hit = items.hits(seed)[0]
-            found = dict(zip(*_groups(doc[at[hit]], seed[hit].view(np.int64))))
-            out += [np.unique(found[i]) if i in found else [] for i in range(t.n)]
-        return pa.array(out, pa.list_(pa.int64()))
-
-    counts = docs.select(F.explode(seeds("text")).alias("seed")).groupBy("seed").count()
-    return {r[0]: r[1] for r in counts.collect()}  # no more rows than the block has seeds
-
-
 LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("score", T.DoubleType()),
                                   T.StructField("end_word", T.LongType())]))
 
@@ -175,7 +144,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = SCORE) -> D
     """
     found = F.array().cast(LEAKS)
     for items in _blocks(benchmark):
-        items.keep_rare(_seed_counts(docs, items))
         found = F.concat(found, _leaks(items, least)("text"))
     return docs.select(F.struct("*").alias("row"), found.alias("leaks"))
 
