@@ -19,6 +19,9 @@ from faresight.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DEPTH = 3
+#: Labels that a template needs to be rejected.  A branch with so many, all alike, is
+#: always told apart from siblings without labels, so these don't share its verdict.
+MIN_LABELS = 10
 
 
 class Rule(NamedTuple):
@@ -88,10 +91,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], reject: float = 0.8, pri
 
     A page under a rule gets the rule's verdict, and these verdicts label the
     addresses from which the templates learn.  Other pages are blocked if their
-    template's purity, (bad + smoothing / 2) / (bad + good + smoothing), reaches
-    ``reject``.  The smoothing is 2 * prior plus the unlabelled addresses, so a
-    template needs labels for most of what it covers.  Null and malformed addresses have an
-    empty host and path.  Returns page_id and these columns, one row per page.
+    template has at least MIN_LABELS labels and its purity, (bad + prior) /
+    (bad + good + 2 * prior), reaches ``reject``; how many of its addresses have
+    no label does not matter.  Null and malformed addresses have an empty host
+    and path.  Returns page_id and these columns, one row per page.
     """
     host, path = host_and_path(F.col("url"))
     allowed = [r.prefix for r in rules if r.allow]
@@ -99,7 +102,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], reject: float = 0.8, pri
     parsed = materialize(parsed.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)))
     label = F.when(F.col("rule").isNotNull(), (~F.col("rule").isin(allowed)).cast("int"))
     templates = materialize(path_templates(parsed.select("host", "path", label.alias("label"))))
-    purity = (F.col("bad") + prior + (F.col("n") - F.col("bad") - F.col("good")) / 2) / (F.col("n") + 2 * prior)
-    block = F.when(F.col("rule").isNotNull(), ~F.col("rule").isin(allowed)).otherwise(F.col("purity") >= reject)
-    return lookup(parsed, templates, ["host", "path"]).withColumn("purity", purity).select(
-        "page_id", "host", "path", "rule", F.when(block, "block").otherwise("allow").alias("verdict"), "template", "purity")
+    purity = (F.col("bad") + prior) / (F.col("bad") + F.col("good") + 2 * prior)
+    impure = (F.col("bad") + F.col("good") >= MIN_LABELS) & (purity >= reject)
+    block = F.when(F.col("rule").isNotNull(), ~F.col("rule").isin(allowed)).otherwise(impure)
+    return lookup(parsed, templates, ["host", "path"]).select(
+        "page_id", "host", "path", "rule", F.when(block, "block").otherwise("allow").alias("verdict"), "template", purity.alias("purity"))
