@@ -18,7 +18,6 @@ from faresight.llm.joins import lookup
 from faresight.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DEPTH = 3
 #: Labels that a template needs to be rejected.  A branch with so many, all alike, is
 #: always told apart from siblings without labels, so these don't share its verdict.
 MIN_LABELS = 10
@@ -67,10 +66,13 @@ def path_templates(urls: DataFrame, min_urls: int = 5, z: float = 3.3) -> DataFr
     bad, good = F.sum((F.col("label") == 1).cast("long")), F.sum((F.col("label") == 0).cast("long"))
     paths = urls.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.coalesce(bad, F.lit(0)).alias("bad"),
                                              F.coalesce(good, F.lit(0)).alias("good"))
-    parts = F.split(F.regexp_replace("path", "^/|/$", ""), "/", DEPTH)
+    parts = F.split(F.regexp_replace("path", "^/|/$", ""), "/")
     paths = materialize(paths.withColumn("parts", parts).withColumn("template", F.lit("")))
     sums = [F.sum(c).alias(c) for c in ("n", "bad", "good")]
-    for level in range(DEPTH):
+    level = 0
+    # A node with fewer addresses than min_urls has no named branch, nor has any below it.
+    while not paths.where(F.size("parts") > level).groupBy("host", "template").agg(F.sum("n").alias("n")).where(
+            F.col("n") >= min_urls).isEmpty():
         paths = paths.withColumn("part", F.get("parts", F.lit(level)))
         branches = paths.where("part IS NOT NULL").groupBy("host", "template", "part").agg(*sums)
         nodes = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "bad", "good")])
@@ -80,8 +82,11 @@ def path_templates(urls: DataFrame, min_urls: int = 5, z: float = 3.3) -> DataFr
         named = materialize(branches.join(nodes, ["host", "template"]).where(own).select(
             "host", "template", "part", F.lit(True).alias("named")))
         step = F.when(F.col("part").isNull(), F.lit("")).when(F.col("named"), F.concat(F.lit("/"), "part")).otherwise(F.lit("/*"))
-        paths = lookup(paths, named, ["host", "template", "part"]).withColumn("template", F.concat("template", step)).drop("named", "part")
-    paths = materialize(paths.select("host", "path", "template", "n", "bad", "good"))
+        paths = lookup(paths, named, ["host", "template", "part"]).withColumn("template", F.concat("template", step))
+        paths = materialize(paths.drop("named", "part"))
+        level += 1
+    rest = F.repeat(F.lit("/*"), F.greatest(F.size("parts") - level, F.lit(0)))
+    paths = materialize(paths.select("host", "path", F.concat("template", rest).alias("template"), "n", "bad", "good"))
     totals = paths.groupBy("host", "template").agg(*sums)
     return paths.select("host", "path", "template").join(totals, ["host", "template"])
 
