@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.llm import (
-    class_lm, decontamination, kd_shards, line_templates, near_duplicates, quality_outliers, source_mix, token_counts, token_files,
-    url_templates,
+    class_lm, decontamination, kd_shards, line_templates, middle_split, near_duplicates, packing, quality_outliers, source_mix,
+    token_counts, token_files, url_templates,
 )
 from faresight.session import fresh_dir, materialize, read_table
 
@@ -100,3 +100,17 @@ def document_language_scores(spark: SparkSession, base: str) -> DataFrame:
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
     docs = read_table(spark, base, "documents").select("doc_id", "text", (fold == 2).alias("held_out"))
     return class_lm.score_texts(docs)
+
+
+def documents_with_moved_middles(spark: SparkSession, base: str) -> DataFrame:
+    """How every document is cut for infilling, with checksums of its training text and of the text restored from it."""
+    moved = middle_split.move_middles(read_table(spark, base, "documents").select("doc_id", "text"))
+    checksum = lambda text: F.sha2(text, 256)
+    return moved.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", checksum("output").alias("output_sha256"),
+                        checksum(middle_split.restored_text("output", "form")).alias("restored_sha256"))
+
+
+def documents_in_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2,048 tokens."""
+    return packing.packed_documents(read_table(spark, base, "documents"), _vocabulary("word_bpe_49k.json").decode(),
+                                    end_id=0, size=2048, with_tokens=False)

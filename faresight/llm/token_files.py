@@ -102,7 +102,7 @@ class WordEncoder:
         distinct = pc.if_else(plain, pc.ascii_lower(distinct), distinct)  # special tokens keep their case
         core = pc.ascii_rtrim(distinct, MARKS)
         one_mark = pc.equal(pc.subtract(pc.binary_length(distinct), pc.binary_length(core)), 1)
-        apart = pc.and_(one_mark, pc.utf8_is_alnum(pc.utf8_slice_codeunits(core, -1)))
+        apart = pc.and_(one_mark, _end_as_letter_or_digit(core))
         core = pc.if_else(apart, core, distinct)
         marks = pc.if_else(apart, pc.utf8_slice_codeunits(distinct, -1), "")
         ids = pc.binary_join_element_wise(self._lookup(core), self._lookup(marks), b"")
@@ -114,10 +114,22 @@ class WordEncoder:
         return np.frombuffer(data, np.int32, int(stops[-1])), stops.astype(np.int64)
 
 
+def _end_as_letter_or_digit(words: pa.Array) -> pa.Array:
+    """Whether a mark after the word is a unit of its own to the vocabulary.
+
+    What counts is the last character once normalised and lower-cased: a capital
+    dotted I ends in a combining dot, which the vocabulary joins to the mark.
+    """
+    last = pc.utf8_slice_codeunits(words, -1)
+    ends = [c for c in pc.unique(last).to_pylist()
+            if c and unicodedata.category(unicodedata.normalize("NFC", c).lower()[-1])[0] in "LN"]
+    return pc.is_in(last, pa.array(ends, words.type))
+
+
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
-def _blocks(texts: pa.Array) -> Iterator[pa.Array]:
+def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive texts of about ``BLOCK_BYTES`` together, one at least."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     first, before = 0, 0
@@ -144,7 +156,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
         part, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
             first = 0
-            for texts in _blocks(batch.column(1)):
+            for texts in text_blocks(batch.column(1)):
                 values, ends = encoder.encode(texts, end)
                 sizes = np.diff(ends, prepend=0)
                 yield pa.RecordBatch.from_arrays([
