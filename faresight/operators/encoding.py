@@ -32,6 +32,7 @@ CLEAN_NUMERIC = ("duration", "days_left")
 
 INDEX_SUFFIX = "Ind"
 VECTOR_SUFFIX = "Vec"
+FARE_SUFFIX = "_fare"
 
 
 def index_col(c: str) -> str:
@@ -119,6 +120,46 @@ def apply_vocabulary(df: DataFrame, vocab: DataFrame, cols: Sequence[str] = CLEA
     return out
 
 
+def learn_mean_fares(train: DataFrame, cols: Sequence[str] = CLEAN_CATEGORICAL) -> DataFrame:
+    """Mean label of every category value: (column_name, value, fare, other_fares).
+
+    ``other_fares[k]`` is the mean over all folds but k (column ``fold``, numbered
+    from 0); if none of them has the value, the mean of all their labels.
+    """
+    # One row of a few numbers.
+    folds = (train.agg(F.max("fold")).first()[0] or 0) + 1
+    sums = [F.sum("label"), F.count("label")]
+    for k in range(folds):
+        here = F.when(F.col("fold") == k, F.col("label"))
+        sums += [F.coalesce(F.sum(here), F.lit(0.0)), F.count(here)]
+    names = [f"{what}{k}" for k in ("", *range(folds)) for what in ("_sum", "_n")]
+    totals = [c.alias(n) for c, n in zip(sums, names)]
+    overall = train.agg(*totals).first()
+
+    def without(k: int) -> Column:
+        rest = overall["_n"] - overall[f"_n{k}"]
+        others = (overall["_sum"] - overall[f"_sum{k}"]) / rest if rest else 0.0
+        n = F.col("_n") - F.col(f"_n{k}")
+        return F.when(n > 0, (F.col("_sum") - F.col(f"_sum{k}")) / n).otherwise(F.lit(others))
+
+    values = unpivot_values(train, cols, ("fold", "label")).filter(F.col("value").isNotNull())
+    return values.groupBy("column_name", "value").agg(*totals).select(
+        "column_name", "value", (F.col("_sum") / F.col("_n")).alias("fare"),
+        F.array(*[without(k) for k in range(folds)]).alias("other_fares"))
+
+
+def apply_mean_fares(df: DataFrame, fares: DataFrame, cols: Sequence[str], fare: Column) -> DataFrame:
+    """Replace every column by ``<col>_fare``, taken from its value's row of ``fares``.
+
+    Inner joins: rows with a null or unknown value in any column are dropped.
+    """
+    out = df
+    for c in cols:
+        v = fares.filter(F.col("column_name") == c).select(F.col("value").alias("_v"), "fare", "other_fares")
+        out = out.join(v, out[c] == v["_v"]).withColumn(c + FARE_SUFFIX, fare).drop("_v", "fare", "other_fares", c)
+    return out
+
+
 def first_failing_column(df: DataFrame, vocab: DataFrame,
                          cols: Sequence[str] = CLEAN_CATEGORICAL) -> DataFrame:
     """Per row, the first column (in encoder order) whose value is null or unseen.

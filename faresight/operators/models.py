@@ -1,10 +1,12 @@
 """Fare models: a distributed category encoder in front of Spark ML regressors.
 
-``FareEncoder`` learns chained vocabularies as a DataFrame job and indexes rows
-with joins (see ``encoding``).  The rest of the model is a stock Spark ML
-``PipelineModel``: one-hot blocks with one slot per category, a vector
-assembler that skips rows with a null or NaN numeric, and the regressor.
-Saved together they form one loadable "encoder plus model" folder.
+An encoder learns chained vocabularies as a DataFrame job and looks rows up with
+joins (see ``encoding``).  ``FareEncoder`` gives every category one slot,
+``IndexEncoder`` keeps a column as one nominal feature, and ``MeanFareEncoder``
+replaces a category by its mean fare.  The rest of the model is a stock Spark ML
+``PipelineModel``: a vector assembler that skips rows with a null or NaN numeric,
+and the regressor.  Saved together they form one loadable "encoder plus model"
+folder.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, QuantileDiscretizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +33,6 @@ FAMILIES = (LINEAR, FOREST, BOOSTED)
 
 VERSION = "version-"  # folders of saved models; the greatest name is the current one
 
-# Largest feature count for which the least-squares fit solves the normal
-# equations in one distributed pass (Spark ML's own limit); wider vectors use
-# the iterative solver.
-NORMAL_SOLVER_MAX_FEATURES = 4096
-# Without an L1 term the normal-equation path also inverts the d x d Gram
-# matrix on the driver (O(d^3)); above this width the iterative solver is
-# cheaper.  With an L1 term the normal path solves on the Gram matrix
-# iteratively and needs no inverse, so it stays the fastest up to the limit.
-NORMAL_SOLVER_MAX_FEATURES_WITHOUT_L1 = 2048
-
-
 @dataclass
 class FareEncoder:
     """Learned category vocabularies plus the feature column lists."""
@@ -51,6 +42,9 @@ class FareEncoder:
     vocabulary: DataFrame
     sizes: dict[str, int]
 
+    suffix = E.VECTOR_SUFFIX  # of the assembled columns made from categories
+    looked_up = E.INDEX_SUFFIX  # of the columns that ``index`` adds
+
     @classmethod
     def fit(cls, train: DataFrame, categorical: Sequence[str] = E.CLEAN_CATEGORICAL,
             numeric: Sequence[str] = E.CLEAN_NUMERIC) -> "FareEncoder":
@@ -75,10 +69,19 @@ class FareEncoder:
         """Rows whose categories are all known, with ``<col>Ind`` columns."""
         return E.apply_vocabulary(df, self.vocabulary, self.categorical, self.sizes)
 
+    def index_training(self, df: DataFrame) -> DataFrame:
+        """``index`` for the rows that the encoder was learned from."""
+        return self.index(df)
+
     def encode(self, df: DataFrame) -> DataFrame:
         """Rows the encoder keeps: categories known, numerics non-null and not NaN."""
         return self.index(df).filter(E.numerics_usable(self.numeric))
 
+    @property
+    def max_bins(self) -> int:
+        """Values a tree can tell apart in one feature."""
+        return 32
+
     def stages(self) -> list:
         ind = [E.index_col(c) for c in self.categorical]
         vec = [c + E.VECTOR_SUFFIX for c in self.categorical]
@@ -89,46 +92,98 @@ class FareEncoder:
         ]
 
 
+@dataclass
+class IndexEncoder(FareEncoder):
+    """Each category column as one nominal feature, whose values a tree may part in any way.
+
+    Trees get as many bins as the largest vocabulary has values, so none is merged.
+    Numbers are cut at 32 quantiles first, as trees do by default; otherwise they
+    would take as many bins as the categories.
+    """
+
+    suffix = E.INDEX_SUFFIX
+
+    @property
+    def max_bins(self) -> int:
+        return max(32, *self.sizes.values())
+
+    def stages(self) -> list:
+        cut = [c + "Bin" for c in self.numeric]
+        return [QuantileDiscretizer(inputCols=list(self.numeric), outputCols=cut, numBuckets=32, handleInvalid="skip"),
+                VectorAssembler(inputCols=[*cut, *[E.index_col(c) for c in self.categorical]],
+                                outputCol="features", handleInvalid="skip")]
+
+
+@dataclass
+class MeanFareEncoder(FareEncoder):
+    """Each category as the mean fare of the training rows that share it, in ``<col>_fare``.
+
+    The vector has one number per column, however many values a column has.  A row
+    that the encoder was learned from gets the mean of the other folds (column
+    ``fold``, from 0), so its own fare never is among its features; where no other
+    fold has the value, it gets the mean of all their fares.
+    """
+
+    suffix = looked_up = E.FARE_SUFFIX
+
+    @classmethod
+    def fit(cls, train: DataFrame, categorical: Sequence[str] = E.CLEAN_CATEGORICAL,
+            numeric: Sequence[str] = E.CLEAN_NUMERIC) -> "MeanFareEncoder":
+        fares = E.learn_mean_fares(train, categorical)
+        vocabulary = E.learn_vocabulary(train, categorical).join(fares, ["column_name", "value"]).persist()
+        return cls.from_vocabulary(vocabulary, categorical, numeric)
+
+    def index(self, df: DataFrame) -> DataFrame:
+        return E.apply_mean_fares(df, self.vocabulary, self.categorical, F.col("fare"))
+
+    def index_training(self, df: DataFrame) -> DataFrame:
+        return E.apply_mean_fares(df, self.vocabulary, self.categorical, F.get("other_fares", F.col("fold")))
+
+    def stages(self) -> list:
+        return [VectorAssembler(inputCols=[*self.numeric, *[c + self.suffix for c in self.categorical]],
+                                outputCol="features", handleInvalid="skip")]
+
+
 def linear_estimator(reg_param: float = 0.1, elastic_net_param: float = 0.0,
-                     fit_intercept: bool = True, width: int = 0) -> LinearRegression:
-    limit = (NORMAL_SOLVER_MAX_FEATURES if elastic_net_param > 0 and reg_param > 0
-             else NORMAL_SOLVER_MAX_FEATURES_WITHOUT_L1)
-    solver = "normal" if width <= limit else "l-bfgs"
+                     fit_intercept: bool = True) -> LinearRegression:
+    """Elastic-net least squares, solved by passes over the rows at every vector width."""
     return LinearRegression(
         featuresCol="features", labelCol="label", regParam=float(reg_param),
         elasticNetParam=float(elastic_net_param), fitIntercept=bool(fit_intercept),
-        maxIter=100, tol=1e-6, standardization=True, solver=solver,
+        maxIter=100, tol=1e-6, standardization=True, solver="l-bfgs",
     )
 
 
 def forest_estimator(num_trees: int = 20, max_depth: int = 5, seed: int = 42,
                      bootstrap: bool = True, subset: str = "auto",
-                     node_memory_mb: int = 512) -> RandomForestRegressor:
+                     node_memory_mb: int = 512, max_bins: int = 32) -> RandomForestRegressor:
     # A larger node-statistics budget lets each pass over the data grow more
     # nodes of deep trees at once; it changes the number of passes, not the trees.
     return RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=int(num_trees),
-        maxDepth=int(max_depth), maxBins=32, impurity="variance", bootstrap=bootstrap,
+        maxDepth=int(max_depth), maxBins=int(max_bins), impurity="variance", bootstrap=bootstrap,
         featureSubsetStrategy=subset, seed=int(seed), maxMemoryInMB=int(node_memory_mb),
     )
 
 
-def boosted_estimator(max_iter: int = 20, max_depth: int = 5, seed: int = 42) -> GBTRegressor:
+def boosted_estimator(max_iter: int = 20, max_depth: int = 5, seed: int = 42,
+                      max_bins: int = 32) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="features", labelCol="label", maxIter=int(max_iter), maxDepth=int(max_depth),
-        maxBins=32, stepSize=0.1, lossType="squared", featureSubsetStrategy="all", seed=int(seed),
+        maxBins=int(max_bins), stepSize=0.1, lossType="squared", featureSubsetStrategy="all", seed=int(seed),
     )
 
 
-def estimator_for(family: str, params: dict, width: int, seed: int = 42):
+def estimator_for(family: str, params: dict, max_bins: int = 32, seed: int = 42):
     """The estimator of a model family for one tuning-grid candidate."""
     if family == LINEAR:
         return linear_estimator(params.get("reg_param", 0.1), params.get("elastic_net_param", 0.0),
-                                params.get("fit_intercept", True), width)
+                                params.get("fit_intercept", True))
     if family == FOREST:
-        return forest_estimator(params.get("num_trees") or 20, params.get("max_depth") or 5, seed)
+        return forest_estimator(params.get("num_trees") or 20, params.get("max_depth") or 5, seed,
+                                max_bins=max_bins)
     if family == BOOSTED:
-        return boosted_estimator(params.get("max_iter") or 20, 5, seed)
+        return boosted_estimator(params.get("max_iter") or 20, 5, seed, max_bins)
     raise ValueError(f"unknown model family {family!r}")
 
 
@@ -174,13 +229,12 @@ class FareModel:
         path = os.path.join(path, max(versions))
         vocab = spark.read.parquet(os.path.join(path, "vocabulary"))
         fitted = PipelineModel.load(os.path.join(path, "model"))
-        ohe = next(s for s in fitted.stages if isinstance(s, OneHotEncoderModel))
-        asm = next(s for s in fitted.stages if isinstance(s, VectorAssembler))
-        categorical = [c[: -len(E.INDEX_SUFFIX)] for c in ohe.getInputCols()]
-        vec = {c + E.VECTOR_SUFFIX for c in categorical}
-        numeric = [c for c in asm.getInputCols() if c not in vec]
-        sizes = dict(zip(categorical, (int(s) for s in ohe.categorySizes)))
-        return cls(FareEncoder(tuple(categorical), tuple(numeric), vocab, sizes), fitted)
+        slots = any(isinstance(s, OneHotEncoderModel) for s in fitted.stages)
+        kind = FareEncoder if slots else MeanFareEncoder if "fare" in vocab.columns else IndexEncoder
+        inputs = next(s for s in fitted.stages if isinstance(s, VectorAssembler)).getInputCols()
+        categorical = [c.removesuffix(kind.suffix) for c in inputs if c.endswith(kind.suffix)]
+        numeric = [c.removesuffix("Bin") if kind is IndexEncoder else c for c in inputs if not c.endswith(kind.suffix)]
+        return cls(kind.from_vocabulary(vocab, categorical, numeric), fitted)
 
 
 @dataclass
@@ -194,8 +248,8 @@ class PreparedRows:
     @classmethod
     def of(cls, train: DataFrame, encoder: FareEncoder) -> "PreparedRows":
         """Encode ``train`` once; the placement of its rows depends on their values alone."""
-        ind = [E.index_col(c) for c in encoder.categorical]
-        indexed = encoder.index(train).select(*encoder.numeric, *ind, "label").persist()
+        found = [c + encoder.looked_up for c in encoder.categorical]
+        indexed = encoder.index_training(train).select(*encoder.numeric, *found, "label").persist()
         placed = place_by_value(indexed)
         assembly = Pipeline(stages=encoder.stages()).fit(indexed)
         rows = assembly.transform(placed).select("features", "label").persist()
@@ -212,10 +266,11 @@ class PreparedRows:
 
 def fit_fare_model(train: DataFrame, family: str, params: dict | None = None,
                    categorical: Sequence[str] = E.CLEAN_CATEGORICAL,
-                   numeric: Sequence[str] = E.CLEAN_NUMERIC, seed: int = 42) -> FareModel:
+                   numeric: Sequence[str] = E.CLEAN_NUMERIC, seed: int = 42,
+                   encoder: type[FareEncoder] = FareEncoder) -> FareModel:
     """Learn the encoder on ``train`` and fit one model of a family on it."""
-    prepared = PreparedRows.of(train, FareEncoder.fit(train, categorical, numeric))
+    prepared = PreparedRows.of(train, encoder.fit(train, categorical, numeric))
     try:
-        return prepared.fit(estimator_for(family, params or {}, prepared.encoder.width, seed))
+        return prepared.fit(estimator_for(family, params or {}, prepared.encoder.max_bins, seed))
     finally:
         prepared.release()

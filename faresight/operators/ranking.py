@@ -16,18 +16,14 @@ from pyspark.sql import functions as F
 from faresight.session import materialize
 
 
-def number_within(df: DataFrame, group: str, order: Sequence[Column],
-                  name: str = "idx") -> DataFrame:
-    """Add ``name``: 0-based position of each row inside its group under ``order``.
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
+    """Add ``name``: 0-based bigint position of each row under ``order``.
 
-    ``order`` must be a total order inside a group (ties broken by a unique
-    column), so the numbering is deterministic.  Cost: one range-partitioned
-    sort, one tiny per-partition count and one per-group minimum, both of which
-    are aggregated before their shuffles.
+    ``order`` must be a total order, so the numbering is deterministic.  Cost: one
+    range-partitioned sort and one tiny count per partition.
     """
-    ordered = df.orderBy(F.col(group).asc_nulls_first(), *order)
     tagged = materialize(
-        ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+        df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
             "_mid", F.monotonically_increasing_id()
         )
     )
@@ -41,11 +37,21 @@ def number_within(df: DataFrame, group: str, order: Sequence[Column],
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_off"),
     ).fillna(0, subset=["_off"])
-    positioned = tagged.join(offsets, "_pid").withColumn("_pos", F.col("_off") + local)
+    return tagged.join(offsets, "_pid").withColumn(name, F.col("_off") + local).drop("_pid", "_mid", "_off")
+
+
+def number_within(df: DataFrame, group: str, order: Sequence[Column],
+                  name: str = "idx") -> DataFrame:
+    """Add ``name``: 0-based position of each row inside its group under ``order``.
+
+    ``order`` must be a total order inside a group (ties broken by a unique
+    column).  Costs one per-group minimum more than ``number_rows``.
+    """
+    positioned = number_rows(df, [F.col(group).asc_nulls_first(), *order], "_pos")
     starts = positioned.groupBy(group).agg(F.min("_pos").alias("_start"))
     return (
         positioned.join(starts, on=positioned[group].eqNullSafe(starts[group]))
         .drop(starts[group])
         .withColumn(name, (F.col("_pos") - F.col("_start")).cast("int"))
-        .drop("_pid", "_mid", "_off", "_pos", "_start")
+        .drop("_pos", "_start")
     )

@@ -68,8 +68,8 @@ def _pick(scores: dict[int, float | None]) -> int:
 
 
 def default_parallelism(candidates: Sequence[Candidate]) -> int:
-    """Concurrent candidate fits: 4 for linear searches, 1 for tree searches."""
-    return 4 if candidates and candidates[0].family == LINEAR else 1
+    """Concurrent candidate fits: 8 for linear searches, whose passes are short, 1 for tree searches."""
+    return 8 if candidates and candidates[0].family == LINEAR else 1
 
 
 def _run(tasks, parallelism: int):
@@ -86,7 +86,7 @@ def _boosted_scores(prepared: PreparedRows, val: DataFrame, candidates: Sequence
     A model of few rounds is the start of one of more, so the longest is fitted
     and the error after each candidate's rounds read from it.
     """
-    estimators = [estimator_for(c.family, c.params, prepared.encoder.width, seed) for c in candidates]
+    estimators = [estimator_for(c.family, c.params, prepared.encoder.max_bins, seed) for c in candidates]
     longest = max(estimators, key=lambda e: e.getMaxIter())
     errors = longest.fit(prepared.rows).evaluateEachIteration(val, "squared")
     return [math.sqrt(errors[e.getMaxIter() - 1]) for e in estimators]
@@ -106,7 +106,7 @@ def _evaluate(encoder: FareEncoder, fit_rows: DataFrame, val_rows: DataFrame,
 
         def task(c: Candidate):
             def run():
-                model = estimator_for(c.family, c.params, encoder.width, seed).fit(prepared.rows)
+                model = estimator_for(c.family, c.params, encoder.max_bins, seed).fit(prepared.rows)
                 return _rmse_and_count(model.transform(val).select("prediction", "label"))
             return run
         return _run([task(c) for c in candidates], parallelism)
@@ -118,8 +118,11 @@ def _evaluate(encoder: FareEncoder, fit_rows: DataFrame, val_rows: DataFrame,
 
 
 def _result(train: DataFrame, winner: Candidate, scores: list, refit: bool,
-            categorical: Sequence[str], numeric: Sequence[str], seed: int) -> SearchResult:
-    model = fit_fare_model(train, winner.family, winner.params, categorical, numeric, seed) if refit else None
+            categorical: Sequence[str], numeric: Sequence[str], seed: int,
+            encode: type[FareEncoder] = FareEncoder) -> SearchResult:
+    model = None
+    if refit:
+        model = fit_fare_model(train, winner.family, winner.params, categorical, numeric, seed, encode)
     return SearchResult(winner.family, scores, winner, model)
 
 
@@ -158,12 +161,16 @@ def cross_validate(train: DataFrame, candidates: Sequence[Candidate], fold_col:
 def holdout_validate(train: DataFrame, candidates: Sequence[Candidate], role_col: str = "role",
                      categorical: Sequence[str] = E.CLEAN_CATEGORICAL,
                      numeric: Sequence[str] = E.CLEAN_NUMERIC, seed: int = 42,
-                     parallelism: int | None = None, refit: bool = True) -> SearchResult:
-    """Hold-out search: fit on role 'fit', score on role 'validation', then refit."""
+                     parallelism: int | None = None, refit: bool = True,
+                     encode: type[FareEncoder] = FareEncoder) -> SearchResult:
+    """Hold-out search: fit on role 'fit', score on role 'validation', then refit.
+
+    ``encode`` is the kind of encoder, learned anew for the search and for the refit.
+    """
     fit_rows = train.filter(F.col(role_col) == "fit")
     val_rows = train.filter(F.col(role_col) == "validation")
-    encoder = FareEncoder.fit(fit_rows, categorical, numeric)
+    encoder = encode.fit(fit_rows, categorical, numeric)
     results = _evaluate(encoder, fit_rows, val_rows, candidates, seed, parallelism)
     scores = [(c.grid_id, r[0], r[1]) for c, r in zip(candidates, results)]
     winner = next(c for c in candidates if c.grid_id == _pick({g: s for g, s, _ in scores}))
-    return _result(train, winner, scores, refit, categorical, numeric, seed)
+    return _result(train, winner, scores, refit, categorical, numeric, seed, encode)

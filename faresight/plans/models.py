@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from faresight.operators import metrics as M
 from faresight.operators import splitting as S
 from faresight.operators import tuning as T
-from faresight.operators.models import BOOSTED, FAMILIES, FOREST, LINEAR, FareModel, fit_fare_model
+from faresight.operators.models import BOOSTED, FAMILIES, FOREST, LINEAR, FareEncoder, FareModel, fit_fare_model
 from faresight.plans.clean_fares import KEY, _keyed_parts
 from faresight.session import fresh_dir
 from faresight.sources import tables
@@ -67,7 +67,8 @@ def _train_with_folds(spark: SparkSession, base: str) -> tuple[DataFrame, DataFr
 
 
 def search(spark: SparkSession, base: str, family: str, parallelism: int | None = None,
-           seed: int = 42, refit: bool = True) -> tuple[T.SearchResult, DataFrame]:
+           seed: int = 42, refit: bool = True,
+           encode: type[FareEncoder] = FareEncoder) -> tuple[T.SearchResult, DataFrame]:
     """Run one family's search on the keyed training rows; returns it and the test rows."""
     train, test = _train_with_folds(spark, base)
     cands = T.grid_candidates(tables.tuning_grid(spark, base), family)
@@ -79,7 +80,8 @@ def search(spark: SparkSession, base: str, family: str, parallelism: int | None
             F.max("train_ratio")).first()[0]
         ratio = float(grid_ratio) if grid_ratio is not None else ratio
         train = train.withColumn("role", S.holdout_role(F.col("_bucket"), 80, ratio))
-        result = T.holdout_validate(train, cands, "role", seed=seed, parallelism=parallelism, refit=refit)
+        result = T.holdout_validate(train, cands, "role", seed=seed, parallelism=parallelism, refit=refit,
+                                    encode=encode)
     return result, test
 
 
