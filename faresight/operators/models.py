@@ -32,6 +32,7 @@ BOOSTED = "gradient-boosted-trees"
 FAMILIES = (LINEAR, FOREST, BOOSTED)
 
 VERSION = "version-"  # folders of saved models; the greatest name is the current one
+TRAINING_SCHEMA = "validation_rmse double"
 
 @dataclass
 class FareEncoder:
@@ -187,6 +188,20 @@ def estimator_for(family: str, params: dict, max_bins: int = 32, seed: int = 42)
     raise ValueError(f"unknown model family {family!r}")
 
 
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the current version of the model saved under ``path``."""
+    root, fs = hadoop_path(spark, path)
+    versions = [n for n in (s.getPath().getName() for s in fs.listStatus(root)) if n.startswith(VERSION)]
+    if not versions:
+        raise FileNotFoundError(f"no saved model under {path}")
+    return os.path.join(path, max(versions))
+
+
+def saved_validation_rmse(spark: SparkSession, path: str) -> float | None:
+    """The validation error that the current model under ``path`` was saved with."""
+    return spark.read.schema(TRAINING_SCHEMA).json(os.path.join(current_version(spark, path), "training")).first()[0]
+
+
 @dataclass
 class FareModel:
     """A fitted encoder plus a fitted Spark ML pipeline."""
@@ -203,10 +218,10 @@ class FareModel:
         return out.select(*[F.col(k) for k in keep], "prediction",
                           F.col("label").cast("double").alias("label"))
 
-    def save(self, path: str) -> None:
+    def save(self, path: str, validation_rmse: float | None = None) -> None:
         """Write vocabulary and pipeline together as the new current version under ``path``.
 
-        The version appears by one rename once it is whole.  Earlier versions stay,
+        ``validation_rmse`` is kept with them, to compare later errors with.  The version appears by one rename once it is whole.  Earlier versions stay,
         so jobs that loaded one of them go on unharmed.
         """
         spark = self.encoder.vocabulary.sparkSession
@@ -214,6 +229,7 @@ class FareModel:
         draft = os.path.join(path, f"_draft-{name}")
         self.encoder.vocabulary.write.parquet(os.path.join(draft, "vocabulary"))
         self.fitted.write().save(os.path.join(draft, "model"))
+        spark.createDataFrame([(validation_rmse,)], TRAINING_SCHEMA).write.json(os.path.join(draft, "training"))
         source, fs = hadoop_path(spark, draft)
         target, _ = hadoop_path(spark, os.path.join(path, VERSION + name))
         if not fs.rename(source, target):
@@ -222,11 +238,7 @@ class FareModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FareModel":
         """The current version of the model saved under ``path``."""
-        root, fs = hadoop_path(spark, path)
-        versions = [n for n in (s.getPath().getName() for s in fs.listStatus(root)) if n.startswith(VERSION)]
-        if not versions:
-            raise FileNotFoundError(f"no saved model under {path}")
-        path = os.path.join(path, max(versions))
+        path = current_version(spark, path)
         vocab = spark.read.parquet(os.path.join(path, "vocabulary"))
         fitted = PipelineModel.load(os.path.join(path, "model"))
         slots = any(isinstance(s, OneHotEncoderModel) for s in fitted.stages)

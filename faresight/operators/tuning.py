@@ -42,7 +42,14 @@ class SearchResult:
     scores: list[tuple[int, float | None, int]]  # (grid_id, validation rmse, validation rows)
     winner: Candidate
     model: FareModel | None
-    n_train: int | None = None
+
+    @property
+    def validation_rmse(self) -> float | None:
+        return next(rmse for grid_id, rmse, _ in self.scores if grid_id == self.winner.grid_id)
+
+    def save(self, path: str) -> None:
+        """Save the refitted winner, with its encoder and validation error, under ``path``."""
+        self.model.save(path, self.validation_rmse)
 
 
 def grid_candidates(grid: DataFrame, family: str) -> list[Candidate]:

@@ -104,10 +104,11 @@ def approx_distinct_categories(spark: SparkSession, base: str, log_size: int = 1
 
     A theta sketch keeps the 2**log_size smallest hashes of each column: it is
     exact up to that many values and has a standard error of about 1.6% beyond.
+    It skips empty text, so every value gets a character in front.
     """
     df = tables.clean_fares(spark, base)
     counts = [F.struct(F.lit(c).alias("column_name"),
-                       F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(c, log_size)), F.lit(0)).cast(
+                       F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), c), log_size)), F.lit(0)).cast(
                            "bigint").alias("distinct_estimate")) for c in E.CLEAN_CATEGORICAL]
     return df.agg(F.array(*counts).alias("counts")).selectExpr("inline(counts)")
 

@@ -59,30 +59,25 @@ def score_fares(spark: SparkSession, base: str, keep=(KEY,)) -> DataFrame:
     return model.score(fares, keep=keep)
 
 
-def _train_with_folds(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    train, test = _keyed_parts(spark, base)
-    b = S.keyed_bucket(KEY)
-    train = train.withColumn("fold", S.fold_of(b, 3)).withColumn("_bucket", b)
-    return train, test
+def search_keyed(train: DataFrame, grid: DataFrame, family: str, parallelism: int | None = None,
+                 seed: int = 42, refit: bool = True, encode: type[FareEncoder] = FareEncoder) -> T.SearchResult:
+    """One family's search on training rows of the keyed split; row_id decides folds and hold-out."""
+    candidates, bucket = T.grid_candidates(grid, family), S.keyed_bucket(KEY)
+    train = train.withColumn("fold", S.fold_of(bucket, 3))
+    if family == LINEAR:
+        return T.cross_validate(train, candidates, "fold", seed=seed, parallelism=parallelism, refit=refit)
+    ratio = grid.filter(F.col("model") == family).agg(F.max("train_ratio")).first()[0]
+    ratio = float(ratio) if ratio is not None else 0.8 if family == FOREST else 0.7
+    train = train.withColumn("role", S.holdout_role(bucket, 80, ratio))
+    return T.holdout_validate(train, candidates, "role", seed=seed, parallelism=parallelism, refit=refit, encode=encode)
 
 
 def search(spark: SparkSession, base: str, family: str, parallelism: int | None = None,
            seed: int = 42, refit: bool = True,
            encode: type[FareEncoder] = FareEncoder) -> tuple[T.SearchResult, DataFrame]:
     """Run one family's search on the keyed training rows; returns it and the test rows."""
-    train, test = _train_with_folds(spark, base)
-    cands = T.grid_candidates(tables.tuning_grid(spark, base), family)
-    if family == LINEAR:
-        result = T.cross_validate(train, cands, "fold", seed=seed, parallelism=parallelism, refit=refit)
-    else:
-        ratio = 0.8 if family == FOREST else 0.7
-        grid_ratio = tables.tuning_grid(spark, base).filter(F.col("model") == family).agg(
-            F.max("train_ratio")).first()[0]
-        ratio = float(grid_ratio) if grid_ratio is not None else ratio
-        train = train.withColumn("role", S.holdout_role(F.col("_bucket"), 80, ratio))
-        result = T.holdout_validate(train, cands, "role", seed=seed, parallelism=parallelism, refit=refit,
-                                    encode=encode)
-    return result, test
+    train, test = _keyed_parts(spark, base)
+    return search_keyed(train, tables.tuning_grid(spark, base), family, parallelism, seed, refit, encode), test
 
 
 def _tuned_predictions(spark: SparkSession, base: str, family: str) -> DataFrame:
@@ -135,11 +130,10 @@ def train_and_save_fare_model(spark: SparkSession, base: str, family: str = FORE
     """Tune one family, save the winning encoder plus model at ``path`` and report it."""
     path = path or fresh_dir(spark, f"saved-{family}")
     result, _ = search(spark, base, family)
-    result.model.save(path)
+    result.save(path)
     train, _ = _keyed_parts(spark, base)
-    rmse = next(s for g, s, _ in result.scores if g == result.winner.grid_id)
     return spark.createDataFrame(
-        [(family, result.winner.grid_id, rmse, train.count(), path)],
+        [(family, result.winner.grid_id, result.validation_rmse, train.count(), path)],
         "model string, grid_id bigint, validation_rmse double, n_train bigint, path string",
     )
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +82,22 @@ def place_by_value(df: DataFrame) -> DataFrame:
     return df.repartition(parts, key).sortWithinPartitions(key, *df.columns)
 
 
+@contextmanager
+def written_copy(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A copy of the table in the shared folder, read back, for the length of a ``with`` block.
+
+    Several jobs then read the same rows, random draws included, and a lost
+    executor rereads them.  Nothing of it stays behind.
+    """
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, label)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        p, fs = hadoop_path(spark, path)
+        fs.delete(p, True)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """(Path, FileSystem) of a path on whatever store it names (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

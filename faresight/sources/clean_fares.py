@@ -9,7 +9,7 @@ from faresight.operators.cleaning import with_label
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV and infer its column types (an extra pass over the file)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.csv(path, header=True, inferSchema=True, escape='"')
 
 
 def clean_training_table(df: DataFrame, target: str = "price") -> DataFrame:

@@ -5,7 +5,8 @@ so stopping and restarting it resumes from the last committed micro-batch.
 Writes are exactly-once: append jobs use the file sink (which records
 committed files in its own log) or write each micro-batch to a folder named by
 its batch id, replacing it on replay; aggregating jobs keep their groups in
-the state store and replace a small result table on every batch.
+the state store and publish a small result table, as a whole new version, on
+every batch.
 
 ``run_*`` functions start a query and process everything available
 (``availableNow``), then return the result table read back, so they can run as
@@ -16,24 +17,30 @@ for continuous use.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faresight.functions import parsing as P
+from faresight.operators import encoding as E
 from faresight.operators import features as FT
 from faresight.operators import metrics as M
-from faresight.operators.models import FOREST, FareModel, fit_fare_model
-from faresight.operators import tuning as T
+from faresight.operators import splitting as S
+from faresight.operators.models import FAMILIES, FOREST, FareEncoder, FareModel, fit_fare_model, saved_validation_rmse
+from faresight.plans import jobs
 from faresight.plans import predictions as PRED
 from faresight.plans import raw_quotes as RAW
-from faresight.session import fresh_dir, materialize, path_exists
+from faresight.plans.models import train_and_save_fare_model
+from faresight.session import fresh_dir, hadoop_path, path_exists, written_copy
 from faresight.sources import tables
 from faresight.streaming.sources import prediction_stream, raw_quote_stream
 
 QUARANTINE_COLUMNS = ("quote_id", "Duration", "Total_Stops", "Route", "received_at", "reason")
 RAW_INFO_COLUMNS = ("Airline", "Source", "Destination", "Additional_Info")
+KEPT_VERSIONS = 3  # of a result table
+OUTCOMES = ("unreadable", "category", "numeric", "scored")
 
 
 def _trigger(writer, trigger_once: bool | str):
@@ -123,22 +130,39 @@ def stream_quarantine_raw_quotes(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "rows"))
 
 
-def _replace_table(path: str):
-    """foreachBatch writer that replaces a small aggregate table on every batch."""
+def publish_result(path: str, finish=lambda groups: groups):
+    """foreachBatch writer of a small result table; ``finish`` derives it from the groups in state.
+
+    Every batch writes a version of its own, so readers always find a whole table.
+    The last few versions stay for readers that have begun; a replayed batch
+    replaces its own.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        version = os.path.join(path, f"version-{batch_id:020d}")
+        finish(batch).write.mode("overwrite").parquet(version)
+        if version not in written:
+            written.append(version)
+        if len(written) > KEPT_VERSIONS:
+            old, fs = hadoop_path(batch.sparkSession, written.pop(0))
+            fs.delete(old, True)
     return write
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The latest whole version of a stream's result table."""
+    root, fs = hadoop_path(spark, path)
+    versions = [os.path.join(path, s.getPath().getName()) for s in fs.listStatus(root)]
+    return spark.read.parquet(max(v for v in versions if path_exists(spark, os.path.join(v, "_SUCCESS"))))
+
+
 def metrics_stream_query(preds: DataFrame, result_path: str, checkpoint: str,
                          trigger_once: bool | str = True) -> StreamingQuery:
     """Running metrics per model: mergeable partial aggregates kept in the state store."""
     agg = preds.groupBy("model").agg(*M.metric_aggregates())
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        M.finish_metrics(batch, ("model",)).write.mode("overwrite").parquet(result_path)
-
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(write)
+    finish = publish_result(result_path, lambda groups: M.finish_metrics(groups, ("model",)))
+    writer = (agg.writeStream.outputMode("complete").foreachBatch(finish)
               .option("checkpointLocation", checkpoint))
     writer = _trigger(writer, trigger_once)
     return writer.start()
@@ -149,7 +173,7 @@ def stream_prediction_metrics(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_dir(spark, "stream-metrics")
     _run(metrics_stream_query(prediction_stream(spark, base), os.path.join(out, "result"),
                               os.path.join(out, "_checkpoint")))
-    return spark.read.parquet(os.path.join(out, "result"))
+    return read_result(spark, os.path.join(out, "result"))
 
 
 def category_domain_query(raw: DataFrame, result_path: str, checkpoint: str,
@@ -161,7 +185,7 @@ def category_domain_query(raw: DataFrame, result_path: str, checkpoint: str,
     values = present.selectExpr("received_at", f"stack({len(RAW_INFO_COLUMNS)}, {pairs}) AS (column_name, value)")
     agg = values.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("rows"), F.min("received_at").alias("first_received"))
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(_replace_table(result_path))
+    writer = (agg.writeStream.outputMode("complete").foreachBatch(publish_result(result_path))
               .option("checkpointLocation", checkpoint))
     writer = _trigger(writer, trigger_once)
     return writer.start()
@@ -172,7 +196,7 @@ def stream_category_domain(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_dir(spark, "stream-domain")
     _run(category_domain_query(raw_quote_stream(spark, base), os.path.join(out, "result"),
                                os.path.join(out, "_checkpoint")))
-    return spark.read.parquet(os.path.join(out, "result"))
+    return read_result(spark, os.path.join(out, "result"))
 
 
 def lag_by_day_query(raw: DataFrame, result_path: str, checkpoint: str,
@@ -188,7 +212,7 @@ def lag_by_day_query(raw: DataFrame, result_path: str, checkpoint: str,
         F.count_if(lag_hours > 24).alias("late_rows"),
         F.max(lag_hours).alias("max_lag_hours"),
     )
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(_replace_table(result_path))
+    writer = (agg.writeStream.outputMode("complete").foreachBatch(publish_result(result_path))
               .option("checkpointLocation", checkpoint))
     writer = _trigger(writer, trigger_once)
     return writer.start()
@@ -199,7 +223,7 @@ def stream_quote_lag_by_day(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_dir(spark, "stream-lag")
     _run(lag_by_day_query(raw_quote_stream(spark, base), os.path.join(out, "result"),
                           os.path.join(out, "_checkpoint")))
-    return spark.read.parquet(os.path.join(out, "result"))
+    return read_result(spark, os.path.join(out, "result"))
 
 
 def score_stream_query(raw: DataFrame, model: FareModel, out_dir: str, checkpoint: str,
@@ -216,9 +240,12 @@ def score_stream_query(raw: DataFrame, model: FareModel, out_dir: str, checkpoin
     return writer.start()
 
 
-def train_raw_model(spark: SparkSession, base: str, path: str, family: str = FOREST) -> str:
-    """Fit an encoder plus model on the raw feature table and save it at ``path``."""
-    quotes = tables.raw_quotes(spark, base)
+def train_raw_model(spark: SparkSession, base: str, path: str, family: str = FOREST, train_percent: int = 100) -> str:
+    """Fit an encoder plus model on the raw feature table and save it at ``path``.
+
+    ``train_percent`` of the quotes, by key, are trained on.
+    """
+    quotes = tables.raw_quotes(spark, base).filter(S.keyed_bucket("quote_id") < train_percent)
     feats = FT.build_feature_table(quotes.filter(FT.quarantine_reason().isNull()))
     model = fit_fare_model(feats.filter(F.col("label").isNotNull()), family, {},
                            FT.RAW_CATEGORICAL, FT.RAW_NUMERIC)
@@ -237,13 +264,45 @@ def stream_score_raw_quotes(spark: SparkSession, base: str) -> DataFrame:
                          "quote_id bigint, prediction double, label double")
 
 
-def retrain_query(raw: DataFrame, grid: DataFrame, out_dir: str, model_path: str,
-                  checkpoint: str, family: str = FOREST, every: int = 1,
+def accounting_stream_query(raw: DataFrame, encoder: FareEncoder, result_path: str, checkpoint: str,
+                            trigger_once: bool | str = True) -> StreamingQuery:
+    """Running counts of arriving quotes that a model scores, or drops for one of three reasons.
+
+    Each quote is looked up in the saved vocabulary as it arrives; the state holds
+    one number per outcome.
+    """
+    read = raw.select(FT.quarantine_reason().alias("reason"), *FT.feature_columns(raw, P.ON_INVALID_NULL))
+    known = E.first_failing_column(read, encoder.vocabulary, encoder.categorical)
+    outcome = (F.when(F.col("reason").isNotNull(), "unreadable").when(F.col("fail_column").isNotNull(), "category")
+               .when(~E.numerics_usable(encoder.numeric), "numeric").otherwise("scored"))
+    counts = known.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish_result(result_path))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger_once).start()
+
+
+def all_outcomes(counts: DataFrame) -> DataFrame:
+    """One row for every outcome, zero where none was counted."""
+    every = counts.sparkSession.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
+    return every.join(counts, "outcome", "left").select("outcome", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
+def stream_scored_row_accounting(spark: SparkSession, base: str) -> DataFrame:
+    """How many arriving quotes a saved model scores or drops, by reason, so that silent losses show at once."""
+    out = fresh_dir(spark, "stream-accounting")
+    model = FareModel.load(spark, train_raw_model(spark, base, os.path.join(out, "model"), train_percent=90))
+    _run(accounting_stream_query(raw_quote_stream(spark, base), model.encoder, os.path.join(out, "result"),
+                                 os.path.join(out, "_checkpoint")))
+    return all_outcomes(read_result(spark, os.path.join(out, "result")))
+
+
+def retrain_query(raw: DataFrame, grid: DataFrame, out_dir: str, model_dir: str,
+                  checkpoint: str, families: Sequence[str] = FAMILIES, every: int = 1,
                   trigger_once: bool | str = True) -> StreamingQuery:
-    """Append arriving feature rows, and every ``every`` batches retune on all rows so far.
+    """Append arriving feature rows, and every ``every`` batches retune the models on all rows so far.
 
-    The winner replaces the saved model at ``model_path``; each retrain is
-    logged as one row under ``retrains/batch=<id>``.
+    Each family's winner becomes the current saved model under ``model_dir``/<family>;
+    each retrain is logged as one row per family under ``retrains/batch=<id>``.
     """
     features_root = os.path.join(out_dir, "features")
 
@@ -253,71 +312,68 @@ def retrain_query(raw: DataFrame, grid: DataFrame, out_dir: str, model_path: str
         FT.build_feature_table(good).write.mode("overwrite").parquet(_batch_dir(features_root, batch_id))
         if batch_id % every:
             return
-        so_far = spark.read.schema(FEATURE_SCHEMA).parquet(features_root).filter(
-            F.col("label").isNotNull())
-        ratio = grid.filter(F.col("model") == family).agg(F.max("train_ratio")).first()[0] or 0.8
-        tagged = so_far.withColumn(
-            "role", F.when(F.rand(42) < ratio, F.lit("fit")).otherwise(F.lit("validation")))
-        tagged = materialize(tagged)
-        result = T.holdout_validate(tagged, T.grid_candidates(grid, family), "role",
-                                    FT.RAW_CATEGORICAL, FT.RAW_NUMERIC)
-        result.model.save(model_path)
-        rmse = next(s for g, s, _ in result.scores if g == result.winner.grid_id)
+        so_far = spark.read.schema(FEATURE_SCHEMA).parquet(features_root).filter(F.col("label").isNotNull())
+        log = []
+        with written_copy(jobs.with_draws(so_far), "retrain-rows") as rows:
+            for family in families:
+                result = jobs.tune(rows, grid, family, FT.RAW_CATEGORICAL, FT.RAW_NUMERIC)
+                path = os.path.join(model_dir, family)
+                result.save(path)
+                log.append((batch_id, rows.count(), family, result.winner.grid_id, result.validation_rmse, path))
         spark.createDataFrame(
-            [(batch_id, tagged.count(), family, result.winner.grid_id, rmse, model_path)],
-            "batch_id bigint, rows_so_far bigint, model string, grid_id bigint, "
-            "validation_rmse double, path string",
+            log, "batch_id bigint, rows_so_far bigint, model string, grid_id bigint, validation_rmse double, path string",
         ).write.mode("overwrite").parquet(_batch_dir(os.path.join(out_dir, "retrains"), batch_id))
 
     writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = _trigger(writer, trigger_once)
-    return writer.start()
+    return _trigger(writer, trigger_once).start()
 
 
 def retrain_on_new_quotes(spark: SparkSession, base: str) -> DataFrame:
-    """Retune the raw-quote forest on all quotes received so far; one row per retrain."""
+    """Retune the raw-quote models on all quotes received so far; one row per retrain and model."""
     out = fresh_dir(spark, "stream-retrain")
     _run(retrain_query(raw_quote_stream(spark, base), tables.tuning_grid(spark, base), out,
-                       os.path.join(out, "model"), os.path.join(out, "_checkpoint")))
+                       os.path.join(out, "models"), os.path.join(out, "_checkpoint")))
     return spark.read.parquet(os.path.join(out, "retrains")).drop("batch")
 
 
 def drift_stream_query(preds: DataFrame, result_path: str, checkpoint: str,
-                       window: str = "1 hour", trigger_once: bool | str = True) -> StreamingQuery:
-    """Error metrics per model and event-time window of scored_at, kept in state."""
-    agg = preds.groupBy("model", F.window("scored_at", window).alias("w")).agg(
-        *M.metric_aggregates())
+                       minutes: int = 10, trigger_once: bool | str = True) -> StreamingQuery:
+    """Rows and error per model and window of scored_at, kept in state.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.withColumn("window_start", F.col("w.start")).drop("w")
-        M.finish_metrics(flat, ("model", "window_start")).write.mode("overwrite").parquet(result_path)
-
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(write)
+    Windows of ``minutes`` (60 at most) follow each other from every full UTC hour.
+    """
+    now, length = F.unix_micros("scored_at"), F.lit(60_000_000 * minutes)
+    start = F.timestamp_micros(now - F.pmod(F.pmod(now, F.lit(3_600_000_000)), length))
+    keys = ("model", "window_start")
+    agg = preds.withColumn("window_start", start).groupBy(*keys).agg(*M.metric_aggregates())
+    finish = publish_result(result_path, lambda groups: M.finish_metrics(groups, keys))
+    writer = (agg.writeStream.outputMode("complete").foreachBatch(finish)
               .option("checkpointLocation", checkpoint))
-    writer = _trigger(writer, trigger_once)
-    return writer.start()
+    return _trigger(writer, trigger_once).start()
 
 
-def error_drift(windows: DataFrame, threshold: float = 1.25) -> DataFrame:
-    """Compare each window's RMSE with the model's first window (its reference error).
+def error_drift(windows: DataFrame, training_rmse: dict[str, float | None]) -> DataFrame:
+    """Each window's error beside the validation error that its model had in training."""
+    training = windows.sparkSession.createDataFrame(list(training_rmse.items()), "model string, training_rmse double")
+    ratio = F.when(F.col("training_rmse") != 0, F.col("rmse") / F.col("training_rmse"))
+    return windows.join(training, "model", "left").select(
+        "model", "window_start", "n", "rmse", "training_rmse", ratio.alias("rmse_ratio"))
 
-    ``windows`` has one row per model and window, so the per-model window is small.
-    """
-    first = Window.partitionBy("model").orderBy("window_start")
-    ref = F.first("rmse").over(first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return windows.select(
-        "model", "window_start", "n", "rmse", ref.alias("reference_rmse"),
-    ).withColumn("drift_ratio", F.col("rmse") / F.col("reference_rmse")).withColumn(
-        "drifted", F.coalesce(F.col("drift_ratio") > threshold, F.lit(False)))
 
+def online_error_drift(spark: SparkSession, base: str, minutes: int = 10, model_dir: str | None = None) -> DataFrame:
+    """Live error per model and time window against the validation error saved with the model.
 
-def online_error_drift(spark: SparkSession, base: str, window: str = "10 minutes",
-                       threshold: float = 1.25) -> DataFrame:
-    """Live RMSE per model and time window against the model's first window, with a drift flag."""
+    ``model_dir`` holds the saved models by name; without it they are tuned and saved first.
+    """
     out = fresh_dir(spark, "stream-drift")
+    if model_dir is None:
+        model_dir = os.path.join(out, "models")
+        for family in FAMILIES:
+            train_and_save_fare_model(spark, base, family, os.path.join(model_dir, family))
     _run(drift_stream_query(prediction_stream(spark, base), os.path.join(out, "result"),
-                            os.path.join(out, "_checkpoint"), window))
-    return error_drift(spark.read.parquet(os.path.join(out, "result")), threshold)
+                            os.path.join(out, "_checkpoint"), minutes))
+    training = {family: saved_validation_rmse(spark, os.path.join(model_dir, family)) for family in FAMILIES}
+    return error_drift(read_result(spark, os.path.join(out, "result")), training)
 
 
 # DuckDB SQL stating the final results of the streams above, over views
@@ -341,6 +397,20 @@ SELECT CAST(timezone('UTC', scraped_at) AS DATE) AS scraped_day, count(*) AS row
        max((epoch_us(received_at) - epoch_us(scraped_at)) / 3600000000.0) AS max_lag_hours
 FROM fare_quotes_raw GROUP BY 1"""
 
+_KNOWN = " AND ".join(
+    f"{c} IN (SELECT {c} FROM tr WHERE {' AND '.join(f'{b} IS NOT NULL' for b in RAW_INFO_COLUMNS[:i + 1])})"
+    for i, c in enumerate(RAW_INFO_COLUMNS))
+STREAM_SCORED_ROW_ACCOUNTING_SQL = f"""
+WITH f AS ({RAW.RAW_FARE_FEATURE_JOB_SQL}),
+tr AS (SELECT * FROM f WHERE label IS NOT NULL AND ((quote_id % 1000003) * (quote_id % 1000003) * 43
+       + (quote_id % 1000003) * 611953 + 42) % 1000033 % 100 < 90),
+o AS (SELECT CASE WHEN NOT coalesce({_KNOWN}, FALSE) THEN 'category'
+                  WHEN {" OR ".join(f"{c} IS NULL" for c in FT.RAW_NUMERIC)} THEN 'numeric' ELSE 'scored' END AS outcome FROM f),
+c AS (SELECT outcome, count(*) AS rows FROM o GROUP BY outcome UNION ALL
+      SELECT 'unreadable', (SELECT count(*) FROM fare_quotes_raw) - (SELECT count(*) FROM f))
+SELECT outcome, CAST(coalesce(rows, 0) AS BIGINT) AS rows
+FROM (VALUES ('unreadable'), ('category'), ('numeric'), ('scored')) AS every(outcome) LEFT JOIN c USING (outcome)"""
+
 STREAM_PREDICTION_METRICS_SQL = PRED.REGRESSION_METRICS_SQL
 
 ORACLE_SQL = {
@@ -348,5 +418,6 @@ ORACLE_SQL = {
     "stream_quarantine_raw_quotes": STREAM_QUARANTINE_RAW_QUOTES_SQL,
     "stream_category_domain": STREAM_CATEGORY_DOMAIN_SQL,
     "stream_quote_lag_by_day": STREAM_QUOTE_LAG_BY_DAY_SQL,
+    "stream_scored_row_accounting": STREAM_SCORED_ROW_ACCOUNTING_SQL,
     "stream_prediction_metrics": STREAM_PREDICTION_METRICS_SQL,
 }

@@ -1,7 +1,5 @@
 """Other encodings, feature importance and booking days, with small searches."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,18 +10,6 @@ from faresight.plans import clean_fares, fare_studies
 from tests.compare import assert_same
 
 
-@pytest.fixture(scope="module")
-def fares(spark, sf001, tmp_path_factory):
-    """The smallest fare tables with two shallow candidates for each tree search."""
-    base = tmp_path_factory.mktemp("fares")
-    for table in ("fare_quotes_clean", "fare_quotes_raw", "fare_predictions"):
-        os.symlink(os.path.join(sf001, f"{table}.parquet"), base / f"{table}.parquet")
-    grid = spark.read.parquet(os.path.join(sf001, "tuning_grid.parquet")).where("model <> 'linear-regression'")
-    grid = grid.withColumn("max_depth", F.col("max_depth") - 8).withColumn("max_iter", F.col("max_iter") / 5)
-    grid.withColumn("max_iter", F.col("max_iter").cast("int")).toPandas().to_parquet(base / "tuning_grid.parquet")
-    return str(base)
-
-
 @pytest.fixture(scope="module")
 def parts(spark, fares):
     return clean_fares._keyed_parts(spark, fares)
