@@ -106,6 +106,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + limit, "right")) - 1)
         yield Texts(raw[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], i)
         i = j
+    pa.default_memory_pool().release_unused()  # the process lives on and serves other stages
 
 
 #: Bytes that separate words when case and punctuation do not count: all ASCII
