@@ -60,7 +60,8 @@ def score_fares(spark: SparkSession, base: str, keep=(KEY,)) -> DataFrame:
 
 
 def search_keyed(train: DataFrame, grid: DataFrame, family: str, parallelism: int | None = None,
-                 seed: int = 42, refit: bool = True, encode: type[FareEncoder] = FareEncoder) -> T.SearchResult:
+                 seed: int = 42, refit: bool = True, encode: type[FareEncoder] = FareEncoder,
+                 train_percent: int = 80) -> T.SearchResult:
     """One family's search on training rows of the keyed split; row_id decides folds and hold-out."""
     candidates, bucket = T.grid_candidates(grid, family), S.keyed_bucket(KEY)
     train = train.withColumn("fold", S.fold_of(bucket, 3))
@@ -68,7 +69,7 @@ def search_keyed(train: DataFrame, grid: DataFrame, family: str, parallelism: in
         return T.cross_validate(train, candidates, "fold", seed=seed, parallelism=parallelism, refit=refit)
     ratio = grid.filter(F.col("model") == family).agg(F.max("train_ratio")).first()[0]
     ratio = float(ratio) if ratio is not None else 0.8 if family == FOREST else 0.7
-    train = train.withColumn("role", S.holdout_role(bucket, 80, ratio))
+    train = train.withColumn("role", S.holdout_role(bucket, train_percent, ratio))
     return T.holdout_validate(train, candidates, "role", seed=seed, parallelism=parallelism, refit=refit, encode=encode)
 
 

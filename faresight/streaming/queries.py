@@ -150,10 +150,11 @@ def publish_result(path: str, finish=lambda groups: groups):
     return write
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """The latest whole version of a stream's result table."""
+def read_result(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The latest whole version of a stream's result table, or the latest from before a batch."""
     root, fs = hadoop_path(spark, path)
-    versions = [os.path.join(path, s.getPath().getName()) for s in fs.listStatus(root)]
+    names = [s.getPath().getName() for s in fs.listStatus(root)]
+    versions = [os.path.join(path, n) for n in names if before is None or n < f"version-{before:020d}"]
     return spark.read.parquet(max(v for v in versions if path_exists(spark, os.path.join(v, "_SUCCESS"))))
 
 

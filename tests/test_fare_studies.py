@@ -95,3 +95,17 @@ def test_every_route_has_every_day_and_one_cheapest(spark, fares, parts):
         assert len({r["n"] for r in route}) == 1
         cheapest = [r for r in route if r["is_cheapest"]]
         assert cheapest == [min(route, key=lambda r: (r["predicted_fare"], -r["days_left"]))]
+
+
+def test_ranges_hold_nine_of_ten_calibration_fares(spark, fares):
+    rows = fare_studies.fare_price_ranges(spark, fares).collect()
+    assert {r["part"] for r in rows} == {"calibration", "test"}
+    for c in {r["class"] for r in rows}:
+        own = [r for r in rows if r["class"] == c and r["part"] == "calibration"]
+        errors = sorted(abs(r["label"] - r["prediction"]) for r in own)
+        k = -(-9 * (len(own) + 1) // 10)
+        for r in (r for r in rows if r["class"] == c):
+            if k > len(own):
+                assert r["low"] is None and r["high"] is None
+            else:
+                assert abs(r["high"] - r["prediction"] - errors[k - 1]) < 1e-6 and abs(r["prediction"] - r["low"] - errors[k - 1]) < 1e-6
