@@ -86,7 +86,9 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Every test item found in a document, with the alignment score."""
     found = decontamination.find_leaks(read_table(spark, base, "documents").select("doc_id", "text"),
                                        read_table(spark, base, "benchmark"))
-    return found.select("row.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    # An inner explode would make Spark search every text twice, once to drop texts without leaks.
+    leaks = found.select("row.doc_id", F.explode_outer("leaks").alias("leak")).where("leak IS NOT NULL")
+    return leaks.select("doc_id", "leak.*")
 
 
 def documents_without_recurring_lines(spark: SparkSession, base: str) -> DataFrame:
