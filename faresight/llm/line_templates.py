@@ -4,7 +4,8 @@ Lines are parsed by a tree of fixed depth: the number of words, then the leading
 words, then the rest with its variable fields left open.  Words with a digit are
 always variable.  In a line of at least eight words one in four of the later
 words may vary as well: the line has four templates, each of which leaves out
-every fourth word.  A template that occurs in enough documents is boilerplate.
+every fourth word.  A template says at least one word, so numbers alone are none.
+One that occurs in enough different texts is boilerplate.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ def line_templates(texts: pa.Array) -> pa.Array:
         doc, start, end = t.words()
         word = t.range_hashes(start, end) if len(doc) else np.zeros(0, np.uint64)
         digits = np.concatenate([[0], np.cumsum(_DIGIT[t.data])])
-        word[digits[end] > digits[start]] = 1
+        fixed = digits[end] == digits[start]
+        word[~fixed] = 1
         breaks = np.concatenate([[0], np.cumsum(_NEWLINE[t.data])])
         line = breaks[start]  # counted over the slice
         fresh = np.ones(len(doc), bool)
@@ -47,12 +49,15 @@ def line_templates(texts: pa.Array) -> pa.Array:
         n = np.diff(np.append(first, len(doc)))
         place = np.arange(len(doc)) - np.repeat(first, n)
         weighed = mix(word + place.astype(np.uint64) * BASE)
-        total = np.add.reduceat(weighed, first) if len(first) else weighed
-        keys = [np.where(n < SHORT, mix(total + n.astype(np.uint64)), np.uint64(0))]
+        per_line = lambda values: np.add.reduceat(values, first) if len(first) else values
+        total = per_line(weighed)
+        says = per_line(fixed.astype(np.int64)) > 0
+        keys = [np.where((n < SHORT) & says, mix(total + n.astype(np.uint64)), np.uint64(0))]
         for k in range(OPEN):
-            open_words = np.where((place >= LEADING) & (place % OPEN == k), weighed, np.uint64(0))
-            rest = total - (np.add.reduceat(open_words, first) if len(first) else open_words)
-            keys.append(np.where(n >= SHORT, mix(rest + n.astype(np.uint64) * BASE + np.uint64(k)), np.uint64(0)))
+            is_open = (place >= LEADING) & (place % OPEN == k)
+            rest = total - per_line(np.where(is_open, weighed, np.uint64(0)))
+            says = per_line((fixed & ~is_open).astype(np.int64)) > 0
+            keys.append(np.where((n >= SHORT) & says, mix(rest + n.astype(np.uint64) * BASE + np.uint64(k)), np.uint64(0)))
         keys = np.stack(keys, 1)
         row, column = np.nonzero(keys)
         lines.append((line[first] - breaks[t.offsets[doc[first]]])[row])
@@ -65,17 +70,17 @@ def line_templates(texts: pa.Array) -> pa.Array:
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """Every document without the lines whose template occurs in at least ``min_docs`` documents.
+    """Every document without the lines whose template occurs in at least ``min_docs`` different texts.
 
     Returns row (the document as it was), text (what is left), n_lines and
     n_dropped.  All rows stay; a text may end up empty, and a null text stays
-    null with no lines.  Repeated rows count as documents of their own.
+    null with no lines.  Copies of a text count once, so they do not empty each other.
     """
     key = F.xxhash64("doc_id", "text")
-    parsed = materialize(docs.select(key.alias("key"), line_templates("text").alias("lines")))
-    once = parsed.select(F.explode(F.array_distinct("lines.template")).alias("template"))
-    recurring = materialize(once.groupBy("template").count().where(F.col("count") >= min_docs).select(
-        "template", F.lit(True).alias("recurs")))
+    parsed = materialize(docs.select(key.alias("key"), F.xxhash64("text").alias("text"), line_templates("text").alias("lines")))
+    once = parsed.select("text", F.explode(F.array_distinct("lines.template")).alias("template"))
+    texts = once.groupBy("template").agg(F.count_distinct("text").alias("texts"))
+    recurring = materialize(texts.where(F.col("texts") >= min_docs).select("template", F.lit(True).alias("recurs")))
     lines = parsed.select("key", F.explode("lines").alias("l")).select("key", "l.line", "l.template")
     dropped = lookup(lines, recurring, ["template"], "inner").groupBy("key").agg(F.collect_set("line").alias("dropped"))
     marked = lookup(docs.select(F.struct("*").alias("row"), key.alias("key")), materialize(dropped), ["key"])
