@@ -61,3 +61,10 @@ def test_linear_fit_reaches_closed_form(spark, sf01):
         slope, intercept = models.fit_single_feature_linear(train, "days_left", reg, a)
         assert math.isclose(slope, expected[grid_id]["slope"], rel_tol=1e-4)
         assert math.isclose(intercept, expected[grid_id]["intercept"], rel_tol=1e-4)
+
+
+def test_stump_fits_read_one_row_per_combination_of_their_features(spark):
+    rows = spark.range(1000).selectExpr("double(id % 2) AS b", "double(id % 3 = 0) AS s", "double(id) AS label")
+    grouped = models.grouped_for_fit(rows, ["b", "s"]).collect()
+    assert len(grouped) == 4 and sum(r["weight"] for r in grouped) == 1000
+    assert abs(sum(r["weight"] * r["label"] for r in grouped) - 999 * 500) < 1e-6
