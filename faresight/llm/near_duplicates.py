@@ -11,6 +11,7 @@ shingles are at least 0.8 of all.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ SIMILARITY = 0.8
 TABLES = 12
 KEPT = (2, 4)
 BLOCK = 256  # texts of a bucket that one task compares with each other
+SLOTS = 1 << 16  # counters for the frequency of shingles
 
 _RANDOM = np.random.default_rng(11)
 _XOR = _RANDOM.integers(0, 1 << 63, TABLES, dtype=np.uint64)
@@ -229,6 +231,78 @@ def links_between_components(buckets: DataFrame, roots: DataFrame, bodies: DataF
     return materialize(dealt.groupBy("key", "block").applyInArrow(block_links, "a binary, b binary"))
 
 
+def _elements(shingles: np.ndarray) -> np.ndarray:
+    """A text's shingles as a set: repeats are told apart by how often the shingle occurred before."""
+    return _labelled(np.zeros(len(shingles), np.int64), mix(shingles.astype(np.uint64) + BASE))
+
+
+def _frequencies(bodies: DataFrame) -> np.ndarray:
+    """How many shingles fall into each of SLOTS hash slots; common shingles lie in full ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(total, (_elements(np.frombuffer(text.as_buffer(), np.uint32)) % SLOTS).astype(np.int64), 1)
+        slot = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
+
+    found = bodies.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(SLOTS, np.int64)
+    total[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return total
+
+
+def rarest(shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a text, so many that any two similar texts have one of them in common.
+
+    Similar texts share at least SIMILARITY of the shingles of either.  If all texts
+    rank shingles alike, the lowest-ranked shared one is among the first
+    n - SIMILARITY * n + 1 of both.
+    """
+    own = _elements(shingles)
+    order = np.lexsort((own, frequencies[(own % SLOTS).astype(np.int64)]))
+    return own[order[:len(own) - int(np.ceil(SIMILARITY * len(own) - 1e-6)) + 1]]
+
+
+def pairs_still_apart(buckets: DataFrame, roots: DataFrame, bodies: DataFrame) -> DataFrame:
+    """All pairs (a, b) that may be similar among texts that share a bucket but no component.
+
+    No bucket is too large for this: its texts are not paired with each other but
+    with those that have one of their rarest shingles, which no two similar texts lack.
+    """
+    roots = roots.withColumnRenamed("id", "text_id")
+    placed = buckets.join(roots, "text_id", "left").select("key", "text_id", F.coalesce("root", "text_id").alias("root"))
+    apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
+    texts = placed.join(apart, "key").select("text_id", "root").distinct()
+    texts = materialize(texts.join(bodies, "text_id"))
+    frequencies = _frequencies(texts)
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def rare(column: pa.Array) -> pa.Array:
+        return pa.array([rarest(np.frombuffer(x.as_buffer(), np.uint32), frequencies).view(np.int64) for x in column],
+                        pa.list_(pa.int64()))
+
+    held = materialize(texts.select("text_id", "root", F.octet_length("shingles").alias("size"), F.explode(rare("shingles")).alias("rare")))
+    groups = held.groupBy("rare").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    parts = F.ceil(F.col("n") / BLOCK)  # of a group, so that no task pairs a large one alone
+    held = held.join(groups.where("low <> high").select("rare", parts.alias("parts")), "rare")
+    left = held.select("rare", F.pmod(F.xxhash64("text_id"), "parts").alias("part"), F.col("text_id").alias("a"),
+                       F.col("root").alias("root_a"), F.col("size").alias("size_a"))
+    right = held.select("rare", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                        F.col("text_id").alias("b"), "root", "size")
+    near = F.least("size", "size_a") >= (SIMILARITY - 1e-6) * F.greatest("size", "size_a")
+    return materialize(left.join(right, ["rare", "part"]).where((F.col("a") < F.col("b")) & (F.col("root") != F.col("root_a")) & near)
+                       .select("a", "b").distinct())
+
+
+def similar_pairs(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose texts are near copies."""
+    sides = pairs.join(bodies.select(F.col("text_id").alias("a"), F.col("shingles").alias("x")), "a").join(
+        bodies.select(F.col("text_id").alias("b"), F.col("shingles").alias("y")), "b")
+    return materialize(sides.where(similar("x", "y")).select("a", "b"))
+
+
 def _row_key():
     return F.xxhash64("doc_id", "text")
 
@@ -241,9 +315,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     first reduced to one text each.  A text is then aligned with three texts of each
     of its sketch buckets: the first, the last and the one that shares most sketches
     with others, which is the base of separately edited copies.  Texts that are
-    still apart though they share a longer sketch (a pair at the threshold shares
-    none twice in a thousand times) are compared with each other in blocks; buckets
-    of more than BLOCK texts are dealt out again for as long as that finds a link.
+    still apart though they share a longer sketch are compared with each other in
+    blocks; buckets of more than BLOCK texts are dealt out again for as long as that
+    finds a link.  This joins most copies at little cost.  Whatever texts of a bucket
+    are apart even then are paired by their rarest shingles, which leaves no similar
+    pair of any bucket out, however large it is.
     """
     sketched = materialize(docs.select("doc_id", _row_key().alias("row_key"), sketch("text").alias("s")).select(
         "doc_id", "row_key", "s.text_id", "s.keys"))
@@ -263,9 +339,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         texts.select("text_id", "row_key"), "text_id").select("row_key", F.lit(True).alias("wanted"))
     bodies = lookup(docs.select("text", _row_key().alias("row_key")), materialize(wanted), ["row_key"], "inner")
     bodies = materialize(bodies.select(shingle_rows("text").alias("s")).select("s.*").dropDuplicates(["text_id"]))
-    sides = pairs.join(bodies.select(F.col("text_id").alias("a"), F.col("shingles").alias("x")), "a").join(
-        bodies.select(F.col("text_id").alias("b"), F.col("shingles").alias("y")), "b")
-    links = materialize(sides.where(similar("x", "y")).select("a", "b"))
+    links = similar_pairs(pairs, bodies)
     roots = components(links)
     # With up to three texts, the two ends leave no pair out.
     crowded = keys.where("n > 3 AND long").select("key", "text_id")
@@ -275,6 +349,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
             break
         links = links.union(more)
         roots = components(links)
+    rest = similar_pairs(pairs_still_apart(keys.where("n > 3").select("key", "text_id"), roots, bodies), bodies)
+    if not rest.isEmpty():
+        roots = components(links.union(rest))
     roots = roots.withColumnRenamed("id", "text_id")
     members = sketched.select("doc_id", "row_key", "text_id").join(roots, "text_id", "left").select(
         "doc_id", "row_key", F.coalesce("root", "text_id").alias("root"))

@@ -152,6 +152,22 @@ def test_similar_texts_among_unlike_texts_with_a_common_passage_are_linked():
     assert near_duplicates.block_links(table(range(0, 30, 2), 0)).num_rows == 0
 
 
+def test_no_bucket_is_too_large_for_its_similar_pairs(spark):
+    rng = np.random.default_rng(6)
+    shared = rng.integers(0, 1 << 32, 40, dtype=np.uint32)
+    texts = [np.concatenate([shared, rng.integers(0, 1 << 32, 60, dtype=np.uint32)]) for _ in range(3 * near_duplicates.BLOCK)]
+    for i in range(0, 40, 2):
+        texts[i + 1] = np.concatenate([texts[i][:92], rng.integers(0, 1 << 32, 8, dtype=np.uint32)])
+    name = lambda i: b"%04d" % i
+    buckets = spark.createDataFrame([(1, name(i)) for i in range(len(texts))], "key long, text_id binary")
+    bodies = spark.createDataFrame([(name(i), t.tobytes()) for i, t in enumerate(texts)], "text_id binary, shingles binary")
+    roots = spark.createDataFrame([(name(0), name(0)), (name(1), name(0))], "id binary, root binary")
+    pairs = near_duplicates.pairs_still_apart(buckets, roots, bodies)
+    assert pairs.count() < 10 * len(texts)
+    found = {(bytes(r["a"]), bytes(r["b"])) for r in near_duplicates.similar_pairs(pairs, bodies).collect()}
+    assert found == {(name(i), name(i + 1)) for i in range(2, 40, 2)}  # the first pair is in one component already
+
+
 @pytest.mark.parametrize("times", [15, 20, 1000])
 def test_an_edited_item_is_found_however_many_texts_hold_it(spark, times):
     rng = random.Random(17)
