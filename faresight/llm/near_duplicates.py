@@ -265,6 +265,16 @@ def rarest(shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     return own[order[:len(own) - int(np.ceil(SIMILARITY * len(own) - 1e-6)) + 1]]
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of 256 hash slots whether an odd number of the text's shingles falls into it, as four 64-bit values.
+
+    A shingle that only one of two texts has changes one bit, so texts differ in at
+    least as many shingles as they differ in bits.
+    """
+    odd = np.bincount((_elements(shingles) >> np.uint64(56)).astype(np.int64), minlength=256) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def pairs_still_apart(buckets: DataFrame, roots: DataFrame, bodies: DataFrame) -> DataFrame:
     """All pairs (a, b) that may be similar among texts that share a bucket but no component.
 
@@ -274,8 +284,12 @@ def pairs_still_apart(buckets: DataFrame, roots: DataFrame, bodies: DataFrame) -
     roots = roots.withColumnRenamed("id", "text_id")
     placed = buckets.join(roots, "text_id", "left").select("key", "text_id", F.coalesce("root", "text_id").alias("root"))
     apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def odd(column: pa.Array) -> pa.Array:
+        return pa.array([parities(np.frombuffer(x.as_buffer(), np.uint32)) for x in column], pa.list_(pa.int64()))
+
     texts = placed.join(apart, "key").select("text_id", "root").distinct()
-    texts = materialize(texts.join(bodies, "text_id"))
+    texts = materialize(texts.join(bodies, "text_id").withColumn("odd", odd("shingles")))
     frequencies = _frequencies(texts)
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -283,15 +297,18 @@ def pairs_still_apart(buckets: DataFrame, roots: DataFrame, bodies: DataFrame) -
         return pa.array([rarest(np.frombuffer(x.as_buffer(), np.uint32), frequencies).view(np.int64) for x in column],
                         pa.list_(pa.int64()))
 
-    held = materialize(texts.select("text_id", "root", F.octet_length("shingles").alias("size"), F.explode(rare("shingles")).alias("rare")))
+    held = materialize(texts.select("text_id", "root", (F.octet_length("shingles") / 4).alias("size"), "odd",
+                                    F.explode(rare("shingles")).alias("rare")))
     groups = held.groupBy("rare").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
     parts = F.ceil(F.col("n") / BLOCK)  # of a group, so that no task pairs a large one alone
     held = held.join(groups.where("low <> high").select("rare", parts.alias("parts")), "rare")
     left = held.select("rare", F.pmod(F.xxhash64("text_id"), "parts").alias("part"), F.col("text_id").alias("a"),
-                       F.col("root").alias("root_a"), F.col("size").alias("size_a"))
+                       F.col("root").alias("root_a"), F.col("size").alias("size_a"), F.col("odd").alias("odd_a"))
     right = held.select("rare", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-                        F.col("text_id").alias("b"), "root", "size")
-    near = F.least("size", "size_a") >= (SIMILARITY - 1e-6) * F.greatest("size", "size_a")
+                        F.col("text_id").alias("b"), "root", "size", "odd")
+    differ = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("odd_a")[i])) for i in range(4))
+    most = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("size") + F.col("size_a")) + 1e-6
+    near = (F.least("size", "size_a") >= (SIMILARITY - 1e-6) * F.greatest("size", "size_a")) & (differ <= most)
     return materialize(left.join(right, ["rare", "part"]).where((F.col("a") < F.col("b")) & (F.col("root") != F.col("root_a")) & near)
                        .select("a", "b").distinct())
 

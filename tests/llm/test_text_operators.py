@@ -163,7 +163,7 @@ def test_no_bucket_is_too_large_for_its_similar_pairs(spark):
     bodies = spark.createDataFrame([(name(i), t.tobytes()) for i, t in enumerate(texts)], "text_id binary, shingles binary")
     roots = spark.createDataFrame([(name(0), name(0)), (name(1), name(0))], "id binary, root binary")
     pairs = near_duplicates.pairs_still_apart(buckets, roots, bodies)
-    assert pairs.count() < 10 * len(texts)
+    assert pairs.count() < len(texts) / 10  # not even those that have a rare shingle in common by chance
     found = {(bytes(r["a"]), bytes(r["b"])) for r in near_duplicates.similar_pairs(pairs, bodies).collect()}
     assert found == {(name(i), name(i + 1)) for i in range(2, 40, 2)}  # the first pair is in one component already
 
