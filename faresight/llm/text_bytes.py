@@ -15,7 +15,7 @@ import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18  # the arrays of a slice take many times its bytes
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
