@@ -78,6 +78,20 @@ def test_lasso_meets_its_optimality_conditions(rows):
     assert 0 < (weight == 0).sum() < len(weight)
 
 
+def test_weak_lasso_over_nested_categories_reaches_its_optimum(spark):
+    """Each value of the wide column belongs to one of the narrow one, as flights do to airlines."""
+    r = np.random.default_rng(3)
+    b = r.integers(0, 400, 6000)
+    x, y = r.normal(0, 1, 6000) + b % 7, 900.0 * (b // 40) + 20 * (b % 13) + r.normal(0, 300, 6000)
+    table = spark.createDataFrame([tuple(map(float, v)) for v in zip(x, b // 40, b, y)], "x double, a double, b double, label double")
+    rows = VectorAssembler(inputCols=["x", "a", "b"], outputCol="features").transform(table)
+    weight = LinearRegressor([10, 400], 0.01, 1.0).solve(Moments.of(rows, [10, 400])).table["coefficient"].to_numpy()
+    wide = np.hstack([x[:, None], (b // 40)[:, None] == np.arange(10), b[:, None] == np.arange(400)]).astype(float)
+    off = y - weight[0] - wide @ weight[1:]
+    slope = (wide - wide.mean(axis=0)).T @ off / len(off) / wide.std(axis=0, ddof=1)
+    assert abs(off.mean()) < 1e-3 and np.abs(slope).max() < 0.0101
+
+
 def test_missing_labels_fail(rows):
     blank = rows.withColumn("label", F.when(F.col("x") > 0, F.col("label")))
     for estimator in (TreesRegressor([5, 40], trees=2), LinearRegressor([5, 40])):
