@@ -92,6 +92,19 @@ def test_weak_lasso_over_nested_categories_reaches_its_optimum(spark):
     assert abs(off.mean()) < 1e-3 and np.abs(slope).max() < 0.0101
 
 
+def test_counted_and_sorted_sums_agree():
+    r = np.random.default_rng(5)
+    layout = T.Layout([[1.0, 2.0], []], [7, 30])
+    node, y, weight = r.integers(0, 4, 5000), r.integers(-999, 999, 5000), r.integers(1, 4, 5000)
+    cells = np.column_stack([r.integers(lo, hi, 5000) for lo, hi in zip(layout.starts[:-1], layout.starts[1:])])
+    for share in (1.0, 1 / 3):
+        draw, choice = T.mixed(np.arange(4, dtype=np.uint64))[node], T.Choice(layout, share)
+        counted = T.counted_sums(node, cells, weight, y, draw, choice)
+        far_apart = T.cell_sums(node * 1_000_000, cells, weight, y, draw, choice)
+        assert (counted[0] * 1_000_000 == far_apart[0]).all()
+        assert all((a == b).all() for a, b in zip(counted[1:], far_apart[1:]))
+
+
 def test_missing_labels_fail(rows):
     blank = rows.withColumn("label", F.when(F.col("x") > 0, F.col("label")))
     for estimator in (TreesRegressor([5, 40], trees=2), LinearRegressor([5, 40])):
