@@ -1,6 +1,7 @@
 """Fits that treat every category value as a feature, against plain computations."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -105,6 +106,33 @@ def test_counted_and_sorted_sums_agree():
         assert all((a == b).all() for a, b in zip(counted[1:], far_apart[1:]))
 
 
+def test_splits_column_by_column_equal_those_from_all_cells():
+    r = np.random.default_rng(6)
+    layout = T.Layout([[1.0, 2.0], []], [7, 900])
+    node, y, weight = np.sort(r.integers(3, 60, 4000)), r.integers(-999, 999, 4000), r.integers(1, 4, 4000)
+    cells = np.column_stack([r.integers(lo, hi, 4000) for lo, hi in zip(layout.starts[:-1], layout.starts[1:])])
+    cells = cells[np.lexsort((cells[:, 3], node))]
+    draw = T.mixed(np.arange(60, dtype=np.uint64))
+    for share in (1.0, 1 / 3):
+        choice = T.Choice(layout, share)
+        expected = T.best_splits(*T.cell_sums(node, cells, weight, y, draw[node], choice), layout)
+        found = T.ordered_splits(node, cells, np.stack([weight, weight * y]).astype(float), draw, choice)
+        split = expected[1] > 0
+        assert split.any() and (found[1] == expected[1]).all()
+        assert all((a[split] == b[split]).all() for a, b in zip(found, expected))
+        assert all((a == b).all() for a, b in zip(found[4:], expected[4:]))
+
+
+def test_a_boosting_round_reads_labels_without_the_earlier_trees(rows):
+    """The rows of a round carry what the trees before it left over."""
+    layout = T.Layout([[4.0]], [5])
+    cells, y = layout.cells(np.array([[1.0, 3], [9, 0]])).astype(np.int32), np.array([700, 900])
+    part = rows.sparkSession.createDataFrame([(0, 2, 1600, bytearray(cells.tobytes()), bytearray(y.tobytes()))], T.PARTS.names)
+    tree = pd.DataFrame({"cell": [1, 0, 0], "left": [1, 0, 0], "value": [0.0, 50.0, 75.0]})
+    left = T.left_over(part, tree, layout, 1, 0.5).first()
+    assert left["total"] == 1350 and np.frombuffer(left["y"], np.int64).tolist() == [600, 750]
+
+
 def test_missing_labels_fail(rows):
     blank = rows.withColumn("label", F.when(F.col("x") > 0, F.col("label")))
     for estimator in (TreesRegressor([5, 40], trees=2), LinearRegressor([5, 40])):
